@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
+    current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)

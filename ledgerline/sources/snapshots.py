@@ -32,6 +32,7 @@ def write_snapshot(
     tag: int | str | None = None,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> str:
     """Write ``df`` into a new snapshot folder below ``base`` and return its path.
 
@@ -39,7 +40,7 @@ def write_snapshot(
     folder, never the one being read.
     """
     path = f"{base.rstrip('/')}/{snapshot_name(tag)}"
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
