@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_root
+
 _PART = "_range_part"
 
 
@@ -48,8 +50,14 @@ def running_sums(
     ``order`` must be a total order within a group, for a deterministic result.
     """
     parts = num_partitions or _partitions(df)
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in keys], *[F.col(c) for c in order]).withColumn(
-        _PART, F.spark_partition_id()
+    # Range bounds come from a sample, so every evaluation of the exchange may cut
+    # differently; the ranged rows are checkpointed once so that the local sums and
+    # the per-partition totals below see the same partition of every row.
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(parts, *[F.col(c) for c in keys], *[F.col(c) for c in order])
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     local_w = (
         Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

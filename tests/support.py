@@ -49,14 +49,14 @@ def _canon(v):
     if isinstance(v, (list, tuple)):
         return tuple(_canon(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _canon(x)) for k, x in v.items())
+        return tuple(_canon(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_canon(x) for x in v)
     return v
 
 
 def _sort_key(row):
-    return tuple((x is None, repr(x) if not isinstance(x, float) else f"{x:.6e}") for x in row)
+    return tuple((x is None, repr(x) if not isinstance(x, float) else f"{x:.12e}") for x in row)
 
 
 def _close(a, b, rel: float) -> bool:
