@@ -9,12 +9,10 @@ only after all tasks committed. Folder names sort in write order.
 from __future__ import annotations
 
 import logging
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import strip_scheme
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +45,32 @@ def write_snapshot(
     return path
 
 
-def complete_snapshots(base: str) -> list[str]:
-    """Snapshot folders below a local or ``file:`` base that finished writing, oldest first."""
-    local = strip_scheme(base)
-    if not os.path.isdir(local):
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def list_children(base: str, spark: SparkSession | None = None) -> list[str]:
+    """Names of the entries directly below ``base`` on any Hadoop file system."""
+    session = spark or SparkSession.getActiveSession()
+    fs, p = _fs(session, base)
+    if not fs.exists(p):
         return []
-    names = sorted(n for n in os.listdir(local) if n.startswith("snapshot="))
-    return [f"{base.rstrip('/')}/{n}" for n in names if os.path.exists(os.path.join(local, n, "_SUCCESS"))]
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def path_exists(path: str, spark: SparkSession | None = None) -> bool:
+    session = spark or SparkSession.getActiveSession()
+    fs, p = _fs(session, path)
+    return bool(fs.exists(p))
+
+
+def complete_snapshots(base: str, spark: SparkSession | None = None) -> list[str]:
+    """Snapshot folders below ``base`` that finished writing, oldest first."""
+    names = [n for n in list_children(base, spark) if n.startswith("snapshot=")]
+    root = base.rstrip("/")
+    return [f"{root}/{n}" for n in names if path_exists(f"{root}/{n}/_SUCCESS", spark)]
 
 
 def latest_snapshot(base: str) -> str | None:
