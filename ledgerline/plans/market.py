@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import dimensions, market
 from ledgerline.session import work_dir
 from ledgerline.sources.snapshots import write_snapshot
+from ledgerline.operators.models import salary_estimates
 from ledgerline.sources.tables import read_table
 
 
@@ -189,3 +190,8 @@ WITH v AS (SELECT city, CAST(COALESCE((salary_from + salary_to) / 2, salary_from
            FROM vacancy_history WHERE experience IN ('От 1 года до 3 лет', 'От 3 до 6 лет') AND currency = 'KZT')
 SELECT city, CAST(COUNT(*) AS BIGINT) AS vacancies, CAST(MEDIAN(s) AS DOUBLE) AS median_salary FROM v GROUP BY 1
 """
+
+
+def salary_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shown and estimated salary in tenge for every vacancy of the saved list."""
+    return salary_estimates(_vacancies(spark, tables_dir), _aliases(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import workforce
+from ledgerline.operators.models import attrition_risk
 from ledgerline.sources.tables import read_table
 
 
@@ -132,3 +133,8 @@ SELECT dimension, value, CAST(h AS BIGINT) AS headcount, CAST(l AS BIGINT) AS le
        rate / company_rate AS ratio
 FROM s CROSS JOIN cr WHERE h >= 30 AND rate > company_rate
 """
+
+
+def attrition_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaving probability of held-out employees from a model fitted on the others."""
+    return attrition_risk(_staff(spark, tables_dir))
