@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import retail
@@ -63,19 +63,15 @@ def write_receipt_lines(lines: DataFrame, target: str) -> tuple[str, dict]:
     """Write typed lines with ``copies`` partitioned by ``load_month``.
 
     Returns the snapshot path and the load report: rows, rows that have a repeat,
-    and surplus copies (rows minus distinct rows). The figures are gathered by an
-    observation during the write, so the table is read once.
+    and surplus copies (rows minus distinct rows), aggregated from the written table.
     """
-    typed = retail.typed_receipt_lines(lines)
-    seen = Observation("receipt_lines_load")
-    observed = typed.observe(
-        seen,
+    path = write_snapshot(retail.typed_receipt_lines(lines), target, partition_by=["load_month"])
+    written = lines.sparkSession.read.parquet(path)
+    report = written.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("copies") > 1, 1).otherwise(0)).alias("repeated_rows"),
         F.sum(1.0 - 1.0 / F.col("copies")).alias("surplus_copies"),
-    )
-    path = write_snapshot(observed, target, partition_by=["load_month"])
-    report = dict(seen.get)
+    ).first().asDict()
     report["surplus_copies"] = int(round(report["surplus_copies"] or 0))
     log.info("receipt_lines loaded into %s: %s", path, report)
     return path, report
@@ -91,10 +87,8 @@ def load_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_shoppers(shoppers: DataFrame, target: str) -> tuple[str, int]:
     """Write the validated card master; returns the path and the count of invalid rows."""
-    checked = retail.validate_shoppers(shoppers)
-    seen = Observation("shoppers_load")
-    path = write_snapshot(checked.observe(seen, F.sum(F.when(~F.col("valid"), 1).otherwise(0)).alias("invalid")), target)
-    invalid = int(seen.get["invalid"] or 0)
+    path = write_snapshot(retail.validate_shoppers(shoppers), target)
+    invalid = shoppers.sparkSession.read.parquet(path).where(~F.col("valid")).count()
     log.info("shoppers loaded into %s: %d rows break the key or the gender domain", path, invalid)
     return path, invalid
 

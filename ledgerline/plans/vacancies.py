@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.ordered import exact_median, null_safe_join
@@ -47,17 +47,16 @@ def run_refresh(history: DataFrame, pages: DataFrame, target: str, tag: int | st
     driver.
     """
     refreshed = vacancies.refresh_vacancies(history, pages)
-    report = vacancies.fetch_batch_sizes(pages)
-    seen = Observation("vacancy_batches")
-    observed = report.observe(
-        seen,
-        F.coalesce(F.sum("batch_rows"), F.lit(0)).alias("batch_rows"),
-        F.coalesce(F.sum("no_id"), F.lit(0)).alias("no_id"),
+    base = target.rstrip("/")
+    report_path = write_snapshot(vacancies.fetch_batch_sizes(pages), f"{base}/batch_sizes", tag=tag)
+    totals = (
+        pages.sparkSession.read.parquet(report_path)
+        .agg(F.coalesce(F.sum("batch_rows"), F.lit(0)).alias("batch_rows"), F.coalesce(F.sum("no_id"), F.lit(0)).alias("no_id"))
+        .first()
+        .asDict()
     )
-    write_snapshot(observed, f"{target.rstrip('/')}/batch_sizes", tag=tag)
-    totals = dict(seen.get)
     log.info("vacancy refresh: %d batch rows before deduplication, %d items without id", totals["batch_rows"], totals["no_id"])
-    path = write_snapshot(refreshed, f"{target.rstrip('/')}/list", tag=tag)
+    path = write_snapshot(refreshed, f"{base}/list", tag=tag)
     return path, totals
 
 
