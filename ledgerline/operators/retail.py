@@ -336,7 +336,7 @@ def flag_repeats(lines: DataFrame, columns: list[str] | None = None) -> DataFram
     """
     cols = columns or lines.columns
     counts = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    renamed = counts.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "copies")
+    renamed = counts.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "copies").hint("shuffle_hash")
     cond = None
     for c in cols:
         term = lines[c].eqNullSafe(renamed[f"_k_{c}"])
