@@ -133,3 +133,25 @@ def test_salary_model_beats_the_median_on_held_out_vacancies(spark):
         F.avg(F.abs(F.log(F.lit(float(median))) - F.log("salary_kzt"))).alias("median"),
     ).first()
     assert err["model"] < err["median"]
+
+
+def test_month_totals_resume_after_stop_with_new_files(spark):
+    import glob
+    import shutil
+
+    src = tables_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="run-")
+    lines = read_table(spark, src, "receipt_lines")
+    staged = _land(lines, f"{work}/staged", 4, ["id_client", "id_check"])
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    files = sorted(glob.glob(f"{staged}/*.parquet"))
+    for f in files[:2]:
+        shutil.copy(f, landing)
+    jobs.stream_month_totals(spark, landing, f"{work}/ckpt", f"{work}/out", max_files=1).awaitTermination()
+    # The job stopped; two more files land and the job resumes on the same checkpoint.
+    for f in files[2:]:
+        shutil.copy(f, landing)
+    jobs.stream_month_totals(spark, landing, f"{work}/ckpt", f"{work}/out", max_files=1).awaitTermination()
+    result = jobs.read_latest_table(spark, f"{work}/out/totals").select("month", "lines", "checks", "clients", "revenue")
+    assert compare_with_sql(result, streams.STREAM_MONTH_TOTALS_SQL, src) is None
