@@ -7,7 +7,7 @@ holds (the leftmost of equals). Neighbouring windows mostly agree, so a text of
 symbols yields about ``2 n / (window - key)`` anchors instead of n windows, and two
 equal windows always meet at equal anchors. Nothing is sampled away.
 
-The functions work on numpy arrays that hold the texts of one batch back to back.
+The functions work on numpy arrays with a 64-bit code for each symbol of one text.
 """
 
 from __future__ import annotations
@@ -23,11 +23,16 @@ def byte_codes() -> np.ndarray:
     return np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 64, 256, dtype=np.uint64)
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    if n:
+    """The first ``n`` powers of ``base``, from a table that grows with the longest text."""
+    if len(_POWERS.get(base, ())) < n:
+        out = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         out[0] = 1
-    return np.multiply.accumulate(out, out=out)
+        _POWERS[base] = np.multiply.accumulate(out, out=out)
+    return _POWERS[base][:n]
 
 
 class RollingHash:

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 
 from ledgerline.session import work_dir
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once below the shared work folder and read back.
 
     Later steps start from the files, so neither a lost executor nor a second use
-    repeats the work before it, and joins see the table's true size.
+    repeats the work before it, and joins see the table's true size. The shuffle files
+    that led to the table are given up as soon as it is complete.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
