@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe_codec, chat_format, exact_dedup, language_id, simhash_dedup
+from ledgerline.llm import (
+    bpe_codec,
+    byte_dedup,
+    chat_format,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    simhash_dedup,
+    toxicity,
+    word_dedup,
+)
 from ledgerline.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +74,34 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe_codec.encode_decode(docs, tokenizer_file(), digests=("ids", "decoded")).withColumnsRenamed(
         {"ids": "ids_sha256", "decoded": "decoded_sha256"}
     )
+
+
+def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words after removing those in 20-word passages found earlier."""
+    left = word_dedup.remove_repeated_words(read_table(spark, tables_dir, "documents"), window=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = remainder("doc_id", 4) == 2
+    model = toxicity.train_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model, "doc_id", held_out.alias("held_out"), threshold=0.3)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes after removing the 200-byte strings that occur twice."""
+    left = byte_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents"), window=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("bytes", 256).alias("kept_sha256"))
+
+
+def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text after removing groups of lines found earlier."""
+    return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
