@@ -60,9 +60,14 @@ def _window_hashes(wanted: DataFrame, codes: Codes, window: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            ids, starts, hashes = [], [], []
             for doc, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
-                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
-                yield pd.DataFrame({"id": doc, "at": at, "hash": RollingHash(codes(text)).fixed(window)[at].view(np.int64)})
+                at = np.concatenate([np.arange(r["first"], r["last"] + 1, dtype=np.int32) for r in runs])
+                ids.append(np.full(len(at), doc))
+                starts.append(at)
+                hashes.append(RollingHash(codes(text)).slices(at, at + window).view(np.int64))
+            if ids:
+                yield pd.DataFrame({"id": np.concatenate(ids), "at": np.concatenate(starts), "hash": np.concatenate(hashes)})
 
     return wanted.mapInPandas(run, "id long, at int, hash long")
 
@@ -78,33 +83,26 @@ def repeated_windows(texts: DataFrame, codes: Codes, window: int, keep_first: bo
     place = F.struct("id", "first")
     keys = saved(
         anchors.groupBy("key")
-        .agg(F.count("*").alias("held"), F.min("extent").alias("low"), F.max("extent").alias("high"), F.min(place).alias("origin"))
+        .agg(F.count("*").alias("held"), F.min("extent").alias("low"), F.max("extent").alias("high"))
         .where("held > 1")
-        .select("key", "origin", (F.col("low") != F.col("high")).alias("mixed")),
+        .select("key", (F.col("low") != F.col("high")).alias("mixed")),
         "repeated-anchors",
     )
     met = saved(anchors.join(keys, "key"), "met-anchors")
-    whole = met.where("NOT mixed")
-    if keep_first:
-        whole = whole.where(place != F.col("origin"))
-
-    mixed = met.where("mixed").drop("origin", "mixed")
-    extents = saved(mixed.groupBy("key", "extent").agg(F.count("*").alias("held"), F.min(place).alias("origin")), "extents")
-    placed = saved(mixed.join(extents, ["key", "extent"]).withColumn("is_origin", place == F.col("origin")), "edges")
-    copies = placed.where("NOT is_origin" if keep_first else "held > 1")
+    unsettled = met if keep_first else met.where("mixed")
+    extents = saved(unsettled.groupBy("key", "extent").agg(F.count("*").alias("held"), F.min(place).alias("origin")), "extents")
+    placed = saved(unsettled.join(extents, ["key", "extent"]).withColumn("is_origin", place == F.col("origin")), "placed-extents")
+    copies = placed.where("NOT is_origin") if keep_first else placed.where("held > 1").unionByName(met.where("NOT mixed"), allowMissingColumns=True)
 
-    edges = placed.where("is_origin").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    edges = placed.where("mixed AND is_origin").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     windows = saved(_window_hashes(texts.join(edges, "id").select("id", "text", "runs"), codes, window), "edge-windows")
     start = F.struct("id", "at")
-    again = saved(
-        windows.groupBy("hash").agg(F.count("*").alias("held"), F.min(start).alias("origin")).where("held > 1").drop("held"), "repeated-windows"
-    )
+    counted = [F.count("*").alias("held"), *([F.min(start).alias("origin")] if keep_first else [])]
+    again = saved(windows.groupBy("hash").agg(*counted).where("held > 1").drop("held"), "repeated-windows")
     single = windows.join(again, "hash")
     if keep_first:
         single = single.where(start != F.col("origin"))
-    found = whole.select("id", "first", "last").unionByName(copies.select("id", "first", "last")).unionByName(
-        single.select("id", F.col("at").alias("first"), F.col("at").alias("last"))
-    )
+    found = copies.select("id", "first", "last").unionByName(single.select("id", F.col("at").alias("first"), F.col("at").alias("last")))
     return saved(found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeats")
 
 

@@ -22,7 +22,7 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def word_codes(text: str) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in _WORD.findall(text.encode())], dtype=np.uint64)
+    return np.frombuffer(b"".join([xxhash.xxh64_digest(w) for w in _WORD.findall(text.encode())]), dtype=np.uint64)
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
