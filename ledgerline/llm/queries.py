@@ -85,9 +85,8 @@ def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, learned from three quarters of the labelled documents."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = remainder("doc_id", 4) == 2
-    model = toxicity.train_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model, "doc_id", held_out.alias("held_out"), threshold=0.3)
 
 

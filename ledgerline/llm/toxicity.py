@@ -184,18 +184,26 @@ def _weights(slots: list[np.ndarray], y: np.ndarray, size: int, doubt: float = 5
 
 
 def train_toxicity(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", sample_rows: int = 8000, epochs: int = 6
+    docs: DataFrame,
+    labels: DataFrame,
+    text_col: str = "text",
+    label_col: str = "toxic",
+    id_col: str = "doc_id",
+    sample_rows: int = 8000,
+    epochs: int = 6,
 ) -> ToxicityModel:
-    """A model learned from about ``sample_rows`` rows with a 0/1 label, chosen by a hash of their id.
+    """A model learned from the texts of about ``sample_rows`` ids with a 0/1 label, chosen by a hash of the id.
 
     One half gives the word and triple weights, the other trains the network, so it meets
     words as it will in new texts. A toxic text teaches with its most suspicious window, a
     clean one with its most suspicious and its first.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("y")).dropna()
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("y")).dropna()
     parts = 1_000_000
-    keep = int(parts * min(1.0, sample_rows / max(1, rows.count())))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(parts)) < keep).orderBy("id").toPandas()
+    keep = int(parts * min(1.0, sample_rows / max(1, known.count())))
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(parts)) < keep)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    sample = texts.join(F.broadcast(chosen), "id").toPandas().sort_values(["id", "text"], ignore_index=True)
     y, half = sample["y"].to_numpy(dtype=np.int64), np.arange(len(sample)) % 2 == 0
     slots = [_slots(t) for t, first in zip(sample["text"], half) if first]
     model = ToxicityModel(_weights([s[0] for s in slots], y[half], _WORD_SLOTS), _weights([s[1] for s in slots], y[half], _TRIPLE_SLOTS))
