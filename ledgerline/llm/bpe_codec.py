@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+#: Rows returned at a time, so that a task holds the ids of few texts.
+_ROWS = 500
 _PIECE = re.compile(r"[^\x20\x09-\x0D]+")
 #: Characters that normalising only puts in lower case, each on its own.
 _PLAIN = re.compile("[!-~\u00C0-\u012F\u0131-\u024F]+")
@@ -51,7 +53,7 @@ class FragmentEncoder:
     kept with their results.
     """
 
-    def __init__(self, tokenizer_path: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_path: str, remembered: int = 300_000):
         whole = Tokenizer.from_file(tokenizer_path)
         with open(tokenizer_path, encoding="utf-8") as file:
             parts = json.load(file)
@@ -157,16 +159,18 @@ def encode_decode(
 
         encoder = _encoder(tokenizer_path)
         for batch in batches:
-            counts, ids, texts = [], [], []
-            for text in batch["text"]:
-                whole = encoder.encode(text)
-                counts.append(whole.count)
-                if "ids" in digests:
-                    ids.append(sha256(whole.ids.encode()).hexdigest())
-                else:
-                    ids.append(np.array(whole.ids.split(), dtype=np.int32))
-                texts.append(sha256(whole.tokens.encode()).hexdigest() if "decoded" in digests else whole.tokens)
-            yield pd.DataFrame({id_col: batch["id"], "n_tokens": counts, "ids": ids, "decoded": texts})
+            for at in range(0, len(batch), _ROWS):
+                part = batch.iloc[at : at + _ROWS]
+                counts, ids, texts = [], [], []
+                for text in part["text"]:
+                    whole = encoder.encode(text)
+                    counts.append(whole.count)
+                    if "ids" in digests:
+                        ids.append(sha256(whole.ids.encode()).hexdigest())
+                    else:
+                        ids.append(np.array(whole.ids.split(), dtype=np.int32))
+                    texts.append(sha256(whole.tokens.encode()).hexdigest() if "decoded" in digests else whole.tokens)
+                yield pd.DataFrame({id_col: part["id"], "n_tokens": counts, "ids": ids, "decoded": texts})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(run, f"`{id_col}` long, n_tokens long, ids {id_type}, decoded string")
