@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import blank_to_null, ratio_or_zero
+from ledgerline.functions.expressions import blank_to_null, in_period, ratio_or_zero
 from ledgerline.functions.ordered import null_safe_join
 
 PLAN_YEAR = 2025
@@ -53,8 +53,8 @@ def plan_attainment(deals: DataFrame, plans: DataFrame, year: int = PLAN_YEAR) -
 
     The ratio is of the year's sums, never a mean of monthly ratios.
     """
-    d = deals.where((F.year("sale_date") == year) & F.col("manager_id").isNotNull())
-    p = plans.where((F.year("plan_month") == year) & F.col("manager_id").isNotNull())
+    d = deals.where(in_period("sale_date", f"{year}-01-01", f"{year + 1}-01-01") & F.col("manager_id").isNotNull())
+    p = plans.where(in_period("plan_month", f"{year}-01-01", f"{year + 1}-01-01") & F.col("manager_id").isNotNull())
     s = d.groupBy("manager_id").agg(F.sum("amount").alias("sales"))
     q = p.groupBy("manager_id").agg(F.sum("plan_amount").alias("plan"))
     return s.join(q, "manager_id", "full").select(

@@ -65,8 +65,9 @@ def write_receipt_lines(lines: DataFrame, target: str) -> tuple[str, dict]:
     Returns the snapshot path and the load report: rows, rows that have a repeat,
     and surplus copies (rows minus distinct rows), aggregated from the written table.
     """
-    path = write_snapshot(retail.typed_receipt_lines(lines), target, partition_by=["load_month"])
-    written = lines.sparkSession.read.parquet(path)
+    typed = retail.typed_receipt_lines(lines)
+    path = write_snapshot(typed, target, partition_by=["load_month"])
+    written = lines.sparkSession.read.schema(typed.schema).parquet(path)
     report = written.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("copies") > 1, 1).otherwise(0)).alias("repeated_rows"),
@@ -79,8 +80,9 @@ def write_receipt_lines(lines: DataFrame, target: str) -> tuple[str, dict]:
 
 def load_receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load till lines into a typed table partitioned by month and read it back."""
-    path, _ = write_receipt_lines(_lines(spark, tables_dir), work_dir(spark, "receipt_lines"))
-    return spark.read.parquet(path).select(
+    lines = _lines(spark, tables_dir)
+    path, _ = write_receipt_lines(lines, work_dir(spark, "receipt_lines"))
+    return spark.read.schema(retail.typed_receipt_lines(lines).schema).parquet(path).select(
         "date_new", "id_check", "id_client", "count_products", "sum_payment", "copies", "load_month"
     )
 
@@ -116,52 +118,43 @@ def _cents(x: str) -> str:
 
 _PERIOD = "date_new >= DATE '2015-06-01' AND date_new < DATE '2016-06-01'"
 
+# A check that spans two months counts in both, so a card's operations are the months
+# its checks touch.
 CONTINUOUS_CLIENT_REPORT_SQL = f"""
-WITH tx AS (
-  SELECT id_client, id_check, sum_payment, strftime(date_new, '%Y-%m-01') AS m
-  FROM receipt_lines WHERE {_PERIOD} AND id_client IS NOT NULL
-), cm AS (
-  SELECT id_client, m, COUNT(DISTINCT id_check) AS ops, SUM(sum_payment) AS rev
-  FROM tx GROUP BY id_client, m
-), cards AS (
-  SELECT id_client, SUM(ops) AS ops, SUM(rev) AS rev FROM cm
-  GROUP BY id_client HAVING COUNT(*) = 12
-), checks AS (
-  SELECT id_client, SUM(sum_payment) AS amount FROM tx GROUP BY id_client, id_check
-), avg_check AS (
-  SELECT id_client, SUM(amount) AS s, COUNT(amount) AS n FROM checks GROUP BY id_client
+SELECT id_client AS client_id,
+       {_round2(_cents('SUM(paid)'), 'COUNT(paid)')} AS avg_check_period,
+       {_round2(_cents('SUM(paid)'), '12')} AS avg_month_purchase,
+       CAST(COALESCE(SUM(touched) FILTER (id_check IS NOT NULL), 0) AS BIGINT) AS ops_cnt_period
+FROM (
+  SELECT id_client, id_check, SUM(sum_payment) AS paid, COUNT(DISTINCT date_trunc('month', date_new)) AS touched
+  FROM receipt_lines WHERE {_PERIOD} GROUP BY id_client, id_check
+)
+WHERE id_client IN (
+  SELECT id_client FROM receipt_lines WHERE {_PERIOD}
+  GROUP BY id_client HAVING COUNT(DISTINCT date_trunc('month', date_new)) = 12
 )
-SELECT c.id_client AS client_id,
-       {_round2(_cents('a.s'), 'a.n')} AS avg_check_period,
-       {_round2(_cents('c.rev'), '12')} AS avg_month_purchase,
-       CAST(c.ops AS BIGINT) AS ops_cnt_period
-FROM cards c JOIN avg_check a USING (id_client)
+GROUP BY id_client
 ORDER BY client_id
 """
 
+# The total line of the grouping sets, whose month is NULL, gives the shares' denominators.
 MONTHLY_REPORT_SQL = f"""
-WITH tx AS (
-  SELECT *, strftime(date_new, '%Y-%m-01') AS m FROM receipt_lines WHERE {_PERIOD}
-), months AS (
-  SELECT m, COUNT(DISTINCT id_check) AS ops, COUNT(DISTINCT id_client) AS clients,
-         SUM(sum_payment) AS rev
-  FROM tx GROUP BY m
-), checks AS (
-  SELECT id_client, id_check, SUM(sum_payment) AS amount,
-         strftime(MIN(date_new), '%Y-%m-01') AS m
-  FROM tx GROUP BY id_client, id_check
-), avg_check AS (
-  SELECT m, SUM(amount) AS s, COUNT(amount) AS n FROM checks GROUP BY m
-), year AS (
-  SELECT COUNT(DISTINCT id_check) AS ops, SUM(sum_payment) AS rev FROM tx
+WITH sums AS (
+  SELECT date_trunc('month', date_new) AS start, COUNT(DISTINCT id_check) AS receipts,
+         COUNT(DISTINCT id_client) AS cards, SUM(sum_payment) AS paid
+  FROM receipt_lines WHERE {_PERIOD}
+  GROUP BY GROUPING SETS ((date_trunc('month', date_new)), ())
 )
-SELECT months.m AS month,
-       {_round2(_cents('a.s'), 'a.n')} AS avg_check_in_month,
-       CAST(months.ops AS BIGINT) AS ops_in_month,
-       CAST(months.clients AS BIGINT) AS clients_in_month,
-       {_round2('10000 * CAST(months.ops AS HUGEINT)', 'year.ops')} AS ops_share_of_year_pct,
-       {_round2('10000 * ' + _cents('months.rev'), _cents('year.rev'))} AS revenue_share_of_year_pct
-FROM months JOIN avg_check a USING (m) CROSS JOIN year
+SELECT strftime(part.start, '%Y-%m-01') AS month,
+       (SELECT {_round2(_cents('SUM(amount)'), 'COUNT(amount)')}
+        FROM (SELECT MIN(date_new) AS opened, SUM(sum_payment) AS amount FROM receipt_lines
+              WHERE {_PERIOD} GROUP BY id_client, id_check)
+        WHERE date_trunc('month', opened) = part.start) AS avg_check_in_month,
+       part.receipts AS ops_in_month,
+       part.cards AS clients_in_month,
+       {_round2('10000 * CAST(part.receipts AS HUGEINT)', 'whole.receipts')} AS ops_share_of_year_pct,
+       {_round2('10000 * ' + _cents('part.paid'), _cents('whole.paid'))} AS revenue_share_of_year_pct
+FROM sums part JOIN sums whole ON part.start IS NOT NULL AND whole.start IS NULL
 ORDER BY month
 """
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.ordered import exact_median, null_safe_join
 from ledgerline.operators import market, vacancies
-from ledgerline.session import work_dir
+from ledgerline.session import checkpoint_root, work_dir
 from ledgerline.sources.history_csv import write_history_csv
 from ledgerline.sources.snapshots import write_snapshot
 from ledgerline.sources.tables import read_table
@@ -80,9 +80,12 @@ def refreshed_market_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the saved list as CSV into a new folder; return the exported rows."""
+    """Export the saved list as CSV; return the exported rows.
+
+    Exports share a base folder, and the newest complete one replaces those before it.
+    """
     history = _history(spark, tables_dir)
-    path = write_history_csv(history, work_dir(spark, "vacancy_export"))
+    path = write_history_csv(history, f"{checkpoint_root(spark)}/ledgerline/vacancy_export")
     log.info("vacancy list exported to %s", path)
     return history
 

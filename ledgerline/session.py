@@ -7,7 +7,6 @@ shared storage; only a local session without it gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a shared folder before running ledgerline jobs")
     folder = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(_CHECKPOINT_KEY, folder)
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -62,15 +60,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     root = checkpoint_root(spark)
     return "/".join([root, "ledgerline", *parts, uuid.uuid4().hex])
 
-
-def strip_scheme(path: str) -> str:
-    """Local path of a ``file:`` URI; other paths are returned unchanged."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

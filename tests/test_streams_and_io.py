@@ -155,3 +155,51 @@ def test_month_totals_resume_after_stop_with_new_files(spark):
     jobs.stream_month_totals(spark, landing, f"{work}/ckpt", f"{work}/out", max_files=1).awaitTermination()
     result = jobs.read_latest_table(spark, f"{work}/out/totals").select("month", "lines", "checks", "clients", "revenue")
     assert compare_with_sql(result, streams.STREAM_MONTH_TOTALS_SQL, src) is None
+
+
+def test_vacancy_refresh_keeps_later_files_of_a_fetch(spark):
+    folder = tables_dir("sf0.01")
+    pages, history = read_table(spark, folder, "vacancy_pages"), read_table(spark, folder, "vacancy_history")
+    work = tempfile.mkdtemp(prefix="run-")
+    for k in (1, 0):  # the pages of every fetch are dealt over two files
+        pages.where(F.pmod("page", F.lit(2)) == k).coalesce(1).write.parquet(f"{work}/landing{k}")
+        part = [f for f in os.listdir(f"{work}/landing{k}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{work}/landing", exist_ok=True)
+        with open(f"{work}/landing{k}/{part}", "rb") as source, open(f"{work}/landing/{k}.parquet", "wb") as target:
+            target.write(source.read())
+        jobs.stream_vacancy_refresh(spark, f"{work}/landing", history, f"{work}/ckpt", f"{work}/out").awaitTermination()
+    got = jobs.read_latest_table(spark, f"{work}/out/list").collect()
+    assert rows_differ(got, vacancies.apply_fetches(history, pages).collect()) is None
+
+
+def test_month_totals_start_with_lines_without_a_date(spark):
+    lines = read_table(spark, tables_dir("sf0.001"), "receipt_lines")
+    work = tempfile.mkdtemp(prefix="run-")
+    for part in (lines.limit(5).withColumn("date_new", F.lit(None).cast("date")), lines):
+        part.coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        jobs.stream_month_totals(spark, f"{work}/landing", f"{work}/ckpt", f"{work}/out").awaitTermination()
+    totals = jobs.read_latest_table(spark, f"{work}/out/totals")
+    assert totals.agg(F.sum("lines")).first()[0] == lines.where("date_new IS NOT NULL").count()
+
+
+def test_loading_an_empty_receipt_table(spark):
+    from ledgerline.plans import retail
+
+    lines = read_table(spark, tables_dir("sf0.001"), "receipt_lines").limit(0)
+    _, report = retail.write_receipt_lines(lines, tempfile.mkdtemp(prefix="run-"))
+    assert report["rows"] == 0
+
+
+def test_model_calls_spread_over_tasks_and_keep_their_errors(spark):
+    from ledgerline.operators.conversations import batch_chat_inference
+
+    def client():
+        from pyspark import TaskContext
+
+        task = TaskContext.get().partitionId()
+        return lambda body: str(task) if body != "7" else 1 / 0
+
+    requests = spark.range(40).selectExpr("id AS chat_id", "1L AS seq", "CAST(id AS string) AS body")
+    rows = batch_chat_inference(requests, client, parallel_calls=4).collect()
+    assert len({r["response"] for r in rows if r["error"] is None}) == 4
+    assert [r["chat_id"] for r in rows if r["error"]] == [7]
