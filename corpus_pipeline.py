@@ -47,7 +47,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids and the text decoded from them."""
-    return bpe_codec.encode_decode(docs, tokenizer_file())
+    return bpe_codec.encode_decode(docs, tokenizer_file(), remembered=300_000)
 
 
 STAGES = [

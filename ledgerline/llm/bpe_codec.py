@@ -53,7 +53,7 @@ class FragmentEncoder:
     kept with their results.
     """
 
-    def __init__(self, tokenizer_path: str, remembered: int = 300_000):
+    def __init__(self, tokenizer_path: str, remembered: int = 500_000):
         whole = Tokenizer.from_file(tokenizer_path)
         with open(tokenizer_path, encoding="utf-8") as file:
             parts = json.load(file)
@@ -134,13 +134,18 @@ class FragmentEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_path: str) -> FragmentEncoder:
+def _encoder(tokenizer_path: str, remembered: int) -> FragmentEncoder:
     """One encoder for all tasks of a worker process."""
-    return FragmentEncoder(tokenizer_path)
+    return FragmentEncoder(tokenizer_path, remembered)
 
 
 def encode_decode(
-    docs: DataFrame, tokenizer_path: str, digests: tuple[str, ...] = (), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    digests: tuple[str, ...] = (),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    remembered: int = 500_000,
 ) -> DataFrame:
     """Each row's token ids and the text decoded from them.
 
@@ -149,7 +154,7 @@ def encode_decode(
     tokens, and decoding all ids again; the file must decode by joining tokens with a
     space, as one without a decoder does. With ``digests`` naming ``ids`` or ``decoded``,
     that column holds the SHA-256 of its text instead (ids in decimal, joined by one
-    space). Null and empty texts have no tokens and decode to an empty text; repeated
+    space). Each worker remembers up to ``remembered`` pieces, about 250 MB at 500,000. Null and empty texts have no tokens and decode to an empty text; repeated
     rows give repeated results; an empty table gives an empty one.
     """
     id_type = "string" if "ids" in digests else "array<int>"
@@ -157,7 +162,7 @@ def encode_decode(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from hashlib import sha256
 
-        encoder = _encoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path, remembered)
         for batch in batches:
             for at in range(0, len(batch), _ROWS):
                 part = batch.iloc[at : at + _ROWS]
