@@ -74,23 +74,26 @@ def running_sums(
     )
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str | Column, name: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str | Column, name: str = "median", times: str | None = None
+) -> DataFrame:
     """Exact median of ``value`` per ``keys`` group (NULLs skipped).
 
     The middle value, or the mean of the two middle values for an even count, as
     double. Values are first counted per (group, value), so repeats cost nothing;
     ranks come from :func:`running_sums`, so no task holds a whole group. Groups
-    without any value are absent from the result.
+    without any value are absent from the result. With ``times``, a row counts as often
+    as that column says.
     """
     v = F.col(value) if isinstance(value, str) else value
     counted = (
-        df.select(*keys, v.cast("double").alias("_v"))
+        df.select(*keys, v.cast("double").alias("_v"), (F.col(times) if times else F.lit(1)).alias("_t"))
         .where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_t").alias("_c"))
     )
-    sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     ranked = running_sums(counted, keys, ["_v"], {"_cum": F.col("_c")})
+    sizes = ranked.groupBy(*keys).agg(F.max("_cum").alias("_n"))
     if keys:
         with_n = null_safe_join(ranked, sizes, list(keys))
     else:
@@ -105,20 +108,3 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str | Column, name:
 
     hits = with_n.where(covers(lower) | covers(upper))
     return hits.groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2).alias(name))
-
-
-def approx_median(df: DataFrame, keys: Sequence[str], value: str | Column, name: str = "approx_median",
-                  accuracy: int = 10000) -> DataFrame:
-    """Approximate median per group with a bounded sketch per group.
-
-    ``percentile_approx`` keeps a Greenwald-Khanna summary whose rank error is at most
-    ``n / accuracy``; its partial aggregates merge map-side, so a hot group costs one
-    small sketch per task, not its rows.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    return (
-        df.select(*keys, v.cast("double").alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile_approx("_v", 0.5, accuracy).alias(name))
-    )

@@ -51,3 +51,29 @@ def keyed_dimension(fact: DataFrame, natural_key: str, key_name: str, count_name
 def replace_with_key(fact: DataFrame, natural_key: str, key_name: str) -> DataFrame:
     """The fact with ``natural_key`` replaced by the member's surrogate key, in place."""
     return fact.select(*[member_key(c).alias(key_name) if c == natural_key else F.col(c) for c in fact.columns])
+
+
+def described_dimension(fact: DataFrame, natural_key: str, key_name: str, members: DataFrame | None = None) -> DataFrame:
+    """One row per member: its key, its natural key and the attributes ``members`` gives it.
+
+    Members come from the fact, from ``members`` and, for a missing natural key, as one
+    unknown member. A natural key that ``members`` lacks has NULL attributes.
+    """
+    unknown = fact.sparkSession.range(1).select(F.lit(None).cast(fact.schema[natural_key].dataType).alias(natural_key))
+    ids = fact.select(natural_key).unionByName(unknown)
+    if members is None:
+        return ids.distinct().select(member_key(natural_key).alias(key_name), natural_key)
+    attributes = [c for c in members.columns if c != natural_key]
+    known = members.where(F.col(natural_key).isNotNull()).groupBy(natural_key).agg(F.min(F.struct(*attributes)).alias("_a"))
+    return (
+        ids.unionByName(known.select(natural_key))
+        .distinct()
+        .join(known, natural_key, "left")
+        .select(member_key(natural_key).alias(key_name), natural_key, *[F.col("_a")[c].alias(c) for c in attributes])
+    )
+
+
+def orphaned_keys(fact: DataFrame, dimension: DataFrame, key_name: str) -> DataFrame:
+    """Distinct values of ``key_name`` in the fact that do not have exactly one row in the dimension."""
+    single = dimension.groupBy(key_name).agg(F.count(F.lit(1)).alias("rows")).where("rows = 1")
+    return fact.select(key_name).distinct().join(single, key_name, "left_anti")

@@ -17,7 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import first_match, local_timestamp, lookup, normalized_text
+from ledgerline.functions.expressions import first_match, local_timestamp, lookup, normalized_text, share
+from ledgerline.functions.filters import under_every_filter
 from ledgerline.functions.ordered import exact_median, null_safe_join
 from ledgerline.operators.dimensions import keyed_dimension
 
@@ -260,3 +261,35 @@ def company_dimension(vacancies: DataFrame) -> DataFrame:
     """One member per company text (NULL included) with a stable key and its rows."""
     return keyed_dimension(vacancies, "company", "company_key", "vacancies")
 
+
+MEASURE_FILTERS = ("city", "experience", "role", "company")
+
+
+def vacancy_measure_cube(vacancies: DataFrame, rules: Sequence[tuple[str, str]] = ROLE_RULES) -> DataFrame:
+    """Counts, disclosure rate, mean and exact median salary under every choice of filters.
+
+    Vacancies that agree in all filters and the salary are folded into one row before the
+    rows multiply by the 16 choices.
+    """
+    keyed = vacancies.select(
+        "city", "experience", role_of("title", rules).alias("role"), "company", salary_kzt().alias("salary")
+    )
+    folded = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("rows"))
+    copies = under_every_filter(folded.withColumn("employer", F.col("company")), MEASURE_FILTERS)
+    keys = ["filters", *MEASURE_FILTERS]
+    measures = copies.groupBy(*keys).agg(
+        F.sum("rows").alias("vacancies"),
+        F.count_distinct("employer").alias("companies"),
+        F.sum(F.when(F.col("salary").isNotNull(), F.col("rows")).otherwise(0)).alias("with_salary"),
+        F.sum(F.col("salary") * F.col("rows")).alias("paid"),
+    )
+    medians = exact_median(copies, keys, "salary", "median_salary", times="rows")
+    return null_safe_join(measures, medians, keys, "left").select(
+        *keys,
+        "vacancies",
+        "companies",
+        "with_salary",
+        (F.col("with_salary") / F.col("vacancies")).alias("disclosure_rate"),
+        share("paid", "with_salary").alias("avg_salary"),
+        "median_salary",
+    )

@@ -325,28 +325,58 @@ def check_amount_quantiles(
     )
 
 
-# ---------------------------------------------------------------- loading
+# ---------------------------------------------------------------- retention
 
 
-def flag_repeats(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Add ``copies``: how many rows equal this one in ``columns`` (NULLs equal).
+def client_retention(lines: DataFrame) -> DataFrame:
+    """How many cards of each first-purchase month return in later months, and their spending.
 
-    Counting is a grouped aggregate joined back on a NULL-safe key, so a row repeated
-    many times is counted map-side and its join partition can be split by AQE.
+    Lines are folded to one row per card and month first, so the window that finds a
+    card's first month sees at most one row per calendar month.
     """
-    cols = columns or lines.columns
-    counts = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    renamed = counts.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "copies").hint("shuffle_hash")
-    cond = None
-    for c in cols:
-        term = lines[c].eqNullSafe(renamed[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    return lines.join(renamed, cond, "left").select(*lines.columns, "copies")
+    months = (
+        lines.where(F.col("date_new").isNotNull() & F.col("id_client").isNotNull())
+        .groupBy("id_client", F.trunc("date_new", "month").alias("month"))
+        .agg(F.sum("sum_payment").alias("revenue"))
+    )
+    cohorts = (
+        months.withColumn("cohort", F.min("month").over(Window.partitionBy("id_client")))
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("clients"), F.sum("revenue").alias("revenue"))
+    )
+    # Every card is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("clients"))).over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort",
+        "months_since",
+        "clients",
+        "cohort_size",
+        (F.col("clients") / F.col("cohort_size")).alias("retention"),
+        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+# ---------------------------------------------------------------- loading
+
+
+#: Copies of a line that are written out from one counted row at a time.
+_COPIES_AT_ONCE = 10_000
 
 
 def typed_receipt_lines(lines: DataFrame) -> DataFrame:
-    """Typed lines with ``copies`` and the ``load_month`` partition column."""
-    return flag_repeats(lines).withColumn("load_month", F.trunc("date_new", "month"))
+    """Every line with ``copies``, how many lines equal it, and its ``load_month``.
+
+    Equal lines (NULLs equal too) are counted once and written out again as often as they
+    occur, so a line repeated millions of times costs one row in the shuffle. Counts are
+    split into steps, which keeps the rows made from one counted row few.
+    """
+    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    steps = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE).cast("bigint"))
+    return (
+        counted.select("*", F.explode(steps).alias("done"))
+        .select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.col("copies") - F.col("done"), F.lit(_COPIES_AT_ONCE)))))
+        .select(*counted.columns, F.trunc("date_new", "month").alias("load_month"))
+    )
 
 
 GENDER_DOMAIN = ("M", "F")

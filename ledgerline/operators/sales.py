@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import blank_to_null, in_period, ratio_or_zero
+from ledgerline.functions.expressions import blank_to_null, in_period, ratio_or_zero, share
 from ledgerline.functions.ordered import null_safe_join
+from ledgerline.operators.dimensions import member_key
 
 PLAN_YEAR = 2025
 
@@ -237,3 +238,52 @@ def sales_by_business_line(deals: DataFrame, partners: DataFrame) -> DataFrame:
 def clean_extract(df: DataFrame, text_columns: list[str]) -> DataFrame:
     """Trim white space around text columns and turn empty text into NULL."""
     return df.select(*[blank_to_null(c).alias(c) if c in text_columns else F.col(c) for c in df.columns])
+
+
+# ---------------------------------------------------------------- star
+
+
+def sales_fact(deals: DataFrame, plans: DataFrame) -> DataFrame:
+    """Deals and plans as one fact, a row for each of theirs, keyed to its dimensions.
+
+    A column that one of the sources lacks is NULL in its rows.
+    """
+    rows = deals.withColumnsRenamed({"sale_date": "day", "amount": "sales"}).withColumn("source", F.lit("deal")).unionByName(
+        plans.withColumnsRenamed({"plan_month": "day", "plan_amount": "plan"}).withColumn("source", F.lit("plan")),
+        allowMissingColumns=True,
+    )
+    members = ["manager", "location", "partner"]
+    keyed = [c for m in members for c in (F.col(f"{m}_id"), member_key(f"{m}_id").alias(f"{m}_key"))]
+    return rows.select("source", "deal_id", "day", *keyed, "sales", "plan")
+
+
+# ---------------------------------------------------------------- forecast
+
+
+def sales_forecast(deals: DataFrame, plans: DataFrame, first_month: str = "2025-10-01", months: int = 3) -> DataFrame:
+    """Expected sales per manager and month from ``first_month`` on, and the attainment to expect.
+
+    A manager's sales of the last twelve months are spread over the year as the whole
+    company's were: each month gets the share that the same calendar month had. A calendar
+    month without company sales counts as a twelfth. Only deals before ``first_month`` are
+    looked at; a manager without sales in the last twelve months is expected to sell nothing.
+    """
+    start = F.lit(first_month).cast("date")
+    year_ago = F.add_months(start, -12)
+    known = deals.where((F.col("sale_date") < start) & F.col("manager_id").isNotNull())
+    recent = F.when(F.col("sale_date") >= year_ago, F.col("amount"))
+    levels = known.groupBy("manager_id").agg(F.coalesce(F.sum(recent), F.lit(0)).alias("year_sales"))
+
+    last_year = deals.where((F.col("sale_date") >= year_ago) & (F.col("sale_date") < start))
+    by_month = last_year.groupBy(F.add_months(F.trunc("sale_date", "month"), 12).alias("month")).agg(F.sum("amount").alias("sold"))
+    total = by_month.agg(F.sum("sold").alias("total"))
+    ahead = deals.sparkSession.range(months).select(F.add_months(start, F.col("id").cast("int")).alias("month"))
+    season = ahead.join(by_month, "month", "left").crossJoin(total).select("month", F.coalesce(share("sold", "total"), F.lit(1 / 12)).alias("season"))
+
+    expected = levels.crossJoin(F.broadcast(season)).select(
+        "manager_id", "month", (F.col("year_sales").cast("double") * F.col("season")).alias("forecast")
+    )
+    wanted = plans.where((F.col("plan_month") >= start) & (F.col("plan_month") < F.add_months(start, months)))
+    return expected.join(monthly_plans(wanted), ["manager_id", "month"], "left").select(
+        "manager_id", "month", "forecast", _money("plan").alias("plan"), attainment("forecast", "plan").alias("expected_kpi")
+    )

@@ -15,10 +15,13 @@ every job is a single scan and one shuffle of partial aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import edge_bands, ratio_or_zero
+from ledgerline.functions.expressions import edge_bands, ratio_or_zero, share
+from ledgerline.functions.filters import under_every_filter
 
 # Age groups of the dashboard: (exclusive upper bound, label).
 AGE_GROUPS = [(26, "<=25"), (36, "26-35"), (46, "36-45"), (56, "46-55"), (None, "56+")]
@@ -197,3 +200,51 @@ def turnover_risk_groups(staff: DataFrame, min_size: int = 30) -> DataFrame:
             (F.col("turnover_rate") / F.col("company_rate")).alias("ratio"),
         )
     )
+
+
+MEASURE_FILTERS = ("job_role", "age_group", "years_at_company", "education")
+MEASURE_YEARS = (2023, 2024, 2025)
+
+
+def workforce_measure_cube(staff: DataFrame, years: Sequence[int] = MEASURE_YEARS) -> DataFrame:
+    """Headcount, leavers, turnover rate and means under every choice of filters.
+
+    A row counts in each year in which it was employed, and once where no year is chosen;
+    with a year, only those who left in it are leavers. Rows are folded to one per person
+    and choice, which makes distinct people a plain count.
+    """
+    left = F.col("termination_date")
+    employed = F.filter(
+        F.array(*[F.lit(y) for y in years]), lambda y: (F.year("hire_date") <= y) & (left.isNull() | (F.year(left) >= y))
+    )
+    dated = staff.withColumns(
+        {
+            "age_group": age_group(),
+            "tenure": F.col("years_at_company"),
+            "year": F.explode(F.concat(F.array(F.lit(None).cast("int")), F.coalesce(employed, F.array().cast("array<int>")))),
+        }
+    )
+    has_left = left.isNotNull() & (F.col("year").isNull() | (F.year(left) == F.col("year")))
+    averaged = {"avg_age": "age", "avg_income": "monthly_income", "avg_tenure": "tenure"}
+    rows = dated.select(*MEASURE_FILTERS, "year", "emp_id", "tenure", "age", "monthly_income", has_left.cast("int").alias("has_left"))
+    keys = ["filters", *MEASURE_FILTERS, "year"]
+    people = (
+        under_every_filter(rows, MEASURE_FILTERS)
+        .groupBy(*keys, "emp_id")
+        .agg(
+            F.max("has_left").alias("has_left"),
+            *[F.sum(c).alias(f"{name}_sum") for name, c in averaged.items()],
+            *[F.count(c).alias(f"{name}_n") for name, c in averaged.items()],
+        )
+    )
+    measures = people.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("headcount"),
+        F.sum("has_left").alias("leavers"),
+        *[share(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in averaged],
+    )
+    with_year = F.when(F.col("year").isNull(), F.col("filters")).otherwise(
+        F.concat_ws(",", F.when(F.col("filters") != "", F.col("filters")), F.lit("year"))
+    )
+    return measures.select(
+        with_year.alias("filters"), *keys[1:], "headcount", "leavers", turnover_rate().alias("turnover_rate"), *averaged
+    )

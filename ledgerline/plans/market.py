@@ -88,6 +88,10 @@ def company_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(dim_path)
 
 
+def vacancy_measure_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.vacancy_measure_cube(_vacancies(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _SAL = (
@@ -191,6 +195,16 @@ WITH v AS (SELECT city, CAST(COALESCE((salary_from + salary_to) / 2, salary_from
 SELECT city, CAST(COUNT(*) AS BIGINT) AS vacancies, CAST(MEDIAN(s) AS DOUBLE) AS median_salary FROM v GROUP BY 1
 """
 
+VACANCY_MEASURE_CUBE_SQL = f"""
+WITH v AS (SELECT city, experience, {_ROLE} AS role, company, company AS employer, {_SAL} AS s
+           FROM (SELECT *, {_NORM_TITLE} AS t FROM vacancy_history))
+SELECT concat_ws(',', CASE WHEN GROUPING(city) = 0 THEN 'city' END, CASE WHEN GROUPING(experience) = 0 THEN 'experience' END,
+                 CASE WHEN GROUPING(role) = 0 THEN 'role' END, CASE WHEN GROUPING(company) = 0 THEN 'company' END) AS filters,
+       city, experience, role, company, COUNT(*) AS vacancies, COUNT(DISTINCT employer) AS companies, COUNT(s) AS with_salary,
+       CAST(COUNT(s) AS DOUBLE) / COUNT(*) AS disclosure_rate, AVG(s) AS avg_salary, CAST(MEDIAN(s) AS DOUBLE) AS median_salary
+FROM v GROUP BY CUBE (city, experience, role, company) HAVING COUNT(*) > 0
+"""
+
 
 def salary_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shown and estimated salary in tenge for every vacancy of the saved list."""

@@ -56,6 +56,10 @@ def check_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.check_amount_quantiles(_lines(spark, tables_dir))
 
 
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.client_retention(_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- loaders
 
 
@@ -66,7 +70,7 @@ def write_receipt_lines(lines: DataFrame, target: str) -> tuple[str, dict]:
     and surplus copies (rows minus distinct rows), aggregated from the written table.
     """
     typed = retail.typed_receipt_lines(lines)
-    path = write_snapshot(typed, target, partition_by=["load_month"])
+    path = write_snapshot(typed.hint("rebalance", "load_month"), target, partition_by=["load_month"])
     written = lines.sparkSession.read.schema(typed.schema).parquet(path)
     report = written.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -229,3 +233,14 @@ SELECT *, CAST(COUNT(*) OVER (PARTITION BY id_client) AS BIGINT) AS key_rows,
        (COUNT(*) OVER (PARTITION BY id_client) = 1 AND (gender IS NULL OR gender IN ('M', 'F'))) AS valid
 FROM shoppers
 """
+
+CLIENT_RETENTION_SQL = """
+WITH l AS (SELECT id_client, CAST(date_trunc('month', date_new) AS DATE) AS month, sum_payment
+           FROM receipt_lines WHERE date_new IS NOT NULL AND id_client IS NOT NULL),
+f AS (SELECT id_client, MIN(month) AS cohort FROM l GROUP BY 1),
+z AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, COUNT(DISTINCT id_client) AS clients,
+       cohort_size, CAST(COUNT(DISTINCT id_client) AS DOUBLE) / cohort_size AS retention,
+       CAST(SUM(sum_payment) AS DECIMAL(28,2)) AS revenue
+FROM l JOIN f USING (id_client) JOIN z USING (cohort) GROUP BY cohort, month, cohort_size
+"""

@@ -76,6 +76,25 @@ def clean_partner_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sales_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sales fact and its four dimensions, check every key and return the fact."""
+    base = work_dir(spark, "sales_star")
+    fact = spark.read.parquet(write_snapshot(sales.sales_fact(_deals(spark, tables_dir), _plans(spark, tables_dir)), f"{base}/fact"))
+    write_snapshot(dimensions.calendar_dimension(fact, "day"), f"{base}/date")
+    described = {"manager": None, "location": read_table(spark, tables_dir, "locations"), "partner": read_table(spark, tables_dir, "partners")}
+    for member, attributes in described.items():
+        key = f"{member}_key"
+        dimension = dimensions.described_dimension(fact, f"{member}_id", key, attributes)
+        written = spark.read.parquet(write_snapshot(dimension, f"{base}/{member}"))
+        if not dimensions.orphaned_keys(fact, written, key).isEmpty():
+            raise ValueError(f"sales fact has a {key} without exactly one row in its dimension")
+    return fact
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_forecast(_deals(spark, tables_dir), _plans(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _S = "CAST(SUM(amount) AS DECIMAL(28,2))"
@@ -195,3 +214,18 @@ SELECT partner_id,
        NULLIF(regexp_replace(business_line, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS business_line
 FROM partners
 """
+
+SALES_FORECAST_SQL = """
+WITH m AS (SELECT manager_id, SUM(CASE WHEN sale_date >= DATE '2024-10-01' THEN amount END) AS s
+           FROM deals WHERE sale_date < DATE '2025-10-01' AND manager_id IS NOT NULL GROUP BY 1),
+y AS (SELECT CAST(date_trunc('month', sale_date) + INTERVAL 1 YEAR AS DATE) AS month, SUM(amount) AS sold
+      FROM deals WHERE sale_date >= DATE '2024-10-01' AND sale_date < DATE '2025-10-01' GROUP BY 1),
+a AS (SELECT * FROM (VALUES (DATE '2025-10-01'), (DATE '2025-11-01'), (DATE '2025-12-01')) v(month)),
+w AS (SELECT a.month, COALESCE(CAST(sold AS DOUBLE) / NULLIF(CAST((SELECT SUM(sold) FROM y) AS DOUBLE), 0), 1.0 / 12) AS season
+      FROM a LEFT JOIN y USING (month)),
+p AS (SELECT manager_id, plan_month AS month, CAST(SUM(plan_amount) AS DECIMAL(28,2)) AS plan FROM sales_plans GROUP BY 1, 2),
+f AS (SELECT manager_id, month, CAST(COALESCE(s, 0) AS DOUBLE) * season AS forecast FROM m CROSS JOIN w)
+SELECT manager_id, month, forecast, plan,
+       CASE WHEN plan IS NULL OR plan = 0 THEN 0.0 ELSE forecast / CAST(plan AS DOUBLE) END AS expected_kpi
+FROM f LEFT JOIN p USING (manager_id, month)
+"""

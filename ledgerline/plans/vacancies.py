@@ -90,6 +90,12 @@ def export_history_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history
 
 
+def vacancy_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the version table of all fetched vacancies and read it back."""
+    path = write_snapshot(vacancies.vacancy_versions(_pages(spark, tables_dir)), work_dir(spark, "vacancy_versions"))
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _ITEM_TYPE = (
@@ -190,3 +196,19 @@ FROM v GROUP BY 1
 """
 
 EXPORT_HISTORY_CSV_SQL = "SELECT * FROM vacancy_history"
+
+VACANCY_VERSIONS_SQL = f"""
+WITH {_REFRESH},
+s AS (SELECT b.*, ft.ft FROM b JOIN fo USING (k) JOIN ft USING (fetch_id)
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY b.id, k ORDER BY keyword_pos DESC, page DESC, item_pos DESC) = 1),
+c AS (SELECT *, CASE WHEN LAG(k) OVER w IS NOT NULL AND title IS NOT DISTINCT FROM LAG(title) OVER w
+                      AND salary_from IS NOT DISTINCT FROM LAG(salary_from) OVER w
+                      AND salary_to IS NOT DISTINCT FROM LAG(salary_to) OVER w
+                      AND currency IS NOT DISTINCT FROM LAG(currency) OVER w THEN 0 ELSE 1 END AS new
+      FROM s WINDOW w AS (PARTITION BY id ORDER BY k)),
+v AS (SELECT *, SUM(new) OVER (PARTITION BY id ORDER BY k) AS version FROM c)
+SELECT id, CAST(version AS INTEGER) AS version, ANY_VALUE(title) AS title, ANY_VALUE(salary_from) AS salary_from,
+       ANY_VALUE(salary_to) AS salary_to, ANY_VALUE(currency) AS currency, MIN(ft) AS valid_from,
+       LEAD(MIN(ft)) OVER (PARTITION BY id ORDER BY version) AS valid_to, CAST(COUNT(*) AS BIGINT) AS sightings
+FROM v GROUP BY id, version
+"""

@@ -53,6 +53,10 @@ def turnover_risk_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workforce.turnover_risk_groups(_staff(spark, tables_dir))
 
 
+def workforce_measure_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workforce.workforce_measure_cube(_staff(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Distinct ids with NULL as one value, and the guarded rate.
@@ -138,3 +142,27 @@ FROM s CROSS JOIN cr WHERE h >= 30 AND rate > company_rate
 def attrition_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaving probability of held-out employees from a model fitted on the others."""
     return attrition_risk(_staff(spark, tables_dir))
+
+_CUBE_MEASURES = """{head} AS h, COUNT(DISTINCT CASE WHEN gone THEN COALESCE(CAST(emp_id AS VARCHAR), '<null>') END) AS l,
+       AVG(age) AS a, AVG(CAST(monthly_income AS DOUBLE)) AS i, AVG(tenure) AS t""".format(head=_HEAD)
+_CUBE_NAMES = ", ".join(
+    f"CASE WHEN GROUPING({c}) = 0 THEN '{c}' END" for c in ("job_role", "age_group", "years_at_company", "education")
+)
+
+WORKFORCE_MEASURE_CUBE_SQL = f"""
+WITH s AS (SELECT *, {_AGE} AS age_group, years_at_company AS tenure FROM staff),
+n AS (SELECT *, termination_date IS NOT NULL AS gone FROM s),
+y AS (SELECT s.*, CAST(y.year AS INTEGER) AS year, termination_date IS NOT NULL AND year(termination_date) = y.year AS gone
+      FROM s, (VALUES (2023), (2024), (2025)) y(year)
+      WHERE hire_date <= make_date(y.year, 12, 31) AND (termination_date IS NULL OR termination_date >= make_date(y.year, 1, 1))),
+c AS (
+  SELECT concat_ws(',', {_CUBE_NAMES}) AS filters, job_role, age_group, years_at_company, education, CAST(NULL AS INTEGER) AS year,
+         {_CUBE_MEASURES} FROM n GROUP BY CUBE (job_role, age_group, years_at_company, education)
+  UNION ALL
+  SELECT concat_ws(',', {_CUBE_NAMES}, 'year'), job_role, age_group, years_at_company, education, year,
+         {_CUBE_MEASURES} FROM y GROUP BY year, CUBE (job_role, age_group, years_at_company, education)
+)
+SELECT filters, job_role, age_group, years_at_company, education, year, h AS headcount, l AS leavers, {_RATE} AS turnover_rate,
+       a AS avg_age, i AS avg_income, t AS avg_tenure
+FROM c WHERE h > 0
+"""

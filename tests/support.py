@@ -23,6 +23,11 @@ def tables_dir(scale: str = "sf0.01") -> str:
     return os.path.join(data_root(), scale)
 
 
+def table_folders() -> list[str]:
+    """The small scale and, where it exists, the copy with NULLs, repeated rows and repeated keys."""
+    return ["sf0.01", *(["odd"] if os.path.isdir(tables_dir("odd")) else [])]
+
+
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
