@@ -70,7 +70,7 @@ def check_month_parts(tx: DataFrame) -> DataFrame:
 
 
 def check_totals(parts: DataFrame) -> DataFrame:
-    """Checks: lines grouped by (card, check id); amount, earliest date and its month."""
+    """Checks: lines or parts grouped by (card, check id); amount, earliest date and its month."""
     return (
         parts.groupBy("id_client", "id_check")
         .agg(F.sum("amount").alias("amount"), F.min("first_date").alias("first_date"))
@@ -128,25 +128,30 @@ def monthly_report(lines: DataFrame, start: str = REPORT_START, end: str = REPOR
     """Per month: average check, distinct checks, distinct cards, shares of the year.
 
     Revenue follows each line's month while the average follows each check's first
-    month; the two are inner-joined, so a month in which no check starts is absent.
+    month; a month in which no check starts is absent.
     Operation shares divide by the period's distinct check ids and may total over
     100. Sorted by month.
     """
-    parts = check_month_parts(period_slice(lines, start, end))
-    months = parts.groupBy("month_start").agg(
+    check = Window.partitionBy("id_client", "id_check")
+    starts = F.col("month_start") == F.min("month_start").over(check)
+    parts = (
+        check_month_parts(period_slice(lines, start, end))
+        .withColumns({"starts": starts, "check_amount": F.sum("amount").over(check)})
+        .withColumn("check_amount", F.when(F.col("starts"), F.col("check_amount")))
+    )
+    totals = parts.rollup("month_start").agg(
         F.count_distinct("id_check").alias("ops_in_month"),
         F.count_distinct("id_client").alias("clients_in_month"),
         F.sum("amount").alias("revenue"),
+        F.sum("check_amount").alias("check_sum"),
+        F.count("check_amount").alias("check_n"),
+        F.max("starts").alias("starts"),
     )
-    avg_check = (
-        check_totals(parts)
-        .groupBy("month_start")
-        .agg(F.sum("amount").alias("check_sum"), F.count("amount").alias("check_n"))
-    )
-    year = parts.agg(F.count_distinct("id_check").alias("ops_year"), F.sum("amount").alias("revenue_year"))
+    # The rollup's row for all months, beside at most one row per month.
+    of_year = lambda c: F.max(F.when(F.col("month_start").isNull(), F.col(c))).over(Window.partitionBy())
     return (
-        months.join(avg_check, "month_start")
-        .crossJoin(F.broadcast(year))
+        totals.withColumns({"ops_year": of_year("ops_in_month"), "revenue_year": of_year("revenue")})
+        .where(F.col("month_start").isNotNull() & F.col("starts"))
         .select(
             F.col("month_start").alias("month"),
             rounded_ratio("check_sum", "check_n").alias("avg_check_in_month"),
@@ -305,15 +310,11 @@ def check_amount_quantiles(
     sketch has rank error at most ``1 / accuracy`` of the month's checks, and returns
     amounts that occur in the data.
     """
-    checks = (
-        lines.where(in_period("date_new", start, end))
-        .groupBy("id_client", "id_check")
-        .agg(F.sum("sum_payment").alias("amount"), F.min("date_new").alias("first_date"))
-        .where(F.col("amount").isNotNull())
-    )
+    dated = lines.where(in_period("date_new", start, end)).withColumnsRenamed({"sum_payment": "amount", "date_new": "first_date"})
+    checks = check_totals(dated).where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (
-        checks.groupBy(F.trunc("first_date", "month").alias("month_start"))
+        checks.drop("month_start").groupBy(F.trunc("first_date", "month").alias("month_start"))
         .agg(F.count(F.lit(1)).alias("n_checks"), q.alias("q"))
         .select(
             "month_start",

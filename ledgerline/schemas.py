@@ -64,5 +64,3 @@ HISTORY_CSV_HEADERS = [
     ("status", "Статус"),
     ("requirement", "Требования"),
 ]
-
-CHAT_MESSAGES = "array<struct<role:string,content:string>>"
