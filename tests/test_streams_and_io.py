@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from pyspark.sql import Window
+import pytest
 from pyspark.sql import functions as F
 from support import compare_with_sql, rows_differ, tables_dir
 
@@ -70,12 +71,13 @@ def test_manager_sales_with_late_deals(spark):
     assert compare_with_sql(result, streams.STREAM_MANAGER_SALES_SQL, src) is None
 
 
-def test_context_windows_with_late_events(spark):
+@pytest.mark.parametrize("order", ["-seq", "seq", "xxhash64(seq)"])
+def test_context_windows_in_any_order(spark, order):
     src = tables_dir("odd")
     work = tempfile.mkdtemp(prefix="run-")
     events = read_table(spark, src, "chat_events")
-    # Highest seq first: every later file brings earlier messages of the same chats.
-    landing = _land(events, f"{work}/landing", 4, [F.col("seq").desc(), "chat_id"])
+    # Later files bring earlier messages of the same chats, later ones, or both.
+    landing = _land(events, f"{work}/landing", 4, [F.expr(order), "chat_id"])
     jobs.stream_context_windows(spark, landing, f"{work}/ckpt", f"{work}/out", max_files=1).awaitTermination()
     streamed = jobs.read_windows(spark, f"{work}/out")
     batch = conversations.context_windows(events)
