@@ -1,9 +1,9 @@
-"""Removal of repeated groups of lines.
+"""Removal of repeated passages of lines.
 
-A document's lines are grouped into chunks. Where a chunk ends depends only on the hash of
-its last few lines, so an inserted line moves the boundaries near it and no others, and a
-passage copied into another document falls into the same chunks there. A chunk of several
-lines that stands somewhere earlier too is removed, after its bytes were compared.
+A passage is a few consecutive lines. Passages start at every line, so a copied part of a
+text is found wherever it begins and ends, and all its lines go. Lines are compared by a
+128-bit digest; the lines behind one digest are compared byte by byte first. Should two
+different lines ever share a digest, all digests are taken again with another seed.
 
 All of it is DataFrame functions.
 """
@@ -16,65 +16,62 @@ from pyspark.sql import functions as F
 from ledgerline.llm.work import saved
 
 
-def line_chunks(text: Column, chunk_lines: int, window: int) -> Column:
-    """The text's lines as an array of chunks, each an array of lines.
+def _digest(line: Column, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), line).alias("a"), F.xxhash64(F.lit(seed + 1), line).alias("b"))
 
-    A chunk ends after a line where the hash over the last ``window`` lines is divisible by
-    ``chunk_lines``, and at the end of the text.
-    """
 
-    def cut(lines: Column, hashes: Column) -> Column:
-        last = F.size(lines) - 1
-        rolling = lambda i: F.xxhash64(*[F.get(hashes, i - k) for k in range(window)])
-        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(rolling(i), F.lit(chunk_lines)) == 0))
-        chunk = lambda e, k, all_ends: F.slice(lines, F.when(k == 0, 1).otherwise(F.get(all_ends, k - 1) + 2), e - F.when(k == 0, -1).otherwise(F.get(all_ends, k - 1)))
-        return F.transform(F.array(ends), lambda all_ends: F.transform(all_ends, lambda e, k: chunk(e, k, all_ends)))[0]
-
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.transform(
-        F.array(lines), lambda ls: F.transform(F.array(F.transform(ls, lambda line: F.xxhash64(line))), lambda hs: cut(ls, hs))[0]
-    )[0]
-
-
-def remove_repeated_lines(
-    docs: DataFrame, chunk_lines: int = 3, window: int = 2, min_lines: int = 2, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Each document without the chunks of lines that an earlier document, or place, has too.
-
-    Chunks hold ``chunk_lines`` lines on average and count from ``min_lines`` lines on. The
-    first place, by id and position, keeps the chunk. Returns the id, ``n_lines``,
-    ``n_removed`` (lines) and ``text``, what is left. Blank chunks stay. A null text counts
-    as empty, one line. Rows that share an id are treated alike. An empty table gives an
-    empty result; other columns are ignored.
+def _exact_seed(texts: DataFrame) -> int:
+    """A seed with which different lines of ``texts`` have different digests."""
+    seed = 0
+    while True:
+        by_digest = texts.select(F.explode("lines").alias("line")).groupBy(_digest(F.col("line"), seed).alias("digest"))
+        clashes = by_digest.agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high").select("digest")
+        if saved(clashes, "line-clashes").isEmpty():
+            return seed
+        seed += 2
+
+
+def line_passages(lines: Column, min_lines: int, seed: int) -> Column:
+    """``at`` and ``passage``, the digests of ``min_lines`` lines from there, for each start; blank passages are left out."""
+
+    def passages(marked: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(marked) - min_lines)
+        each = F.transform(starts, lambda i: F.struct(i.alias("at"), F.slice(marked, i + 1, min_lines).alias("lines")))
+        said = F.filter(each, lambda p: F.exists(p["lines"], lambda m: m["said"]))
+        return F.when(F.size(marked) >= min_lines, F.transform(said, lambda p: F.struct(p["at"].alias("at"), p["lines"]["digest"].alias("passage"))))
+
+    marked = F.transform(lines, lambda line: F.struct(_digest(line, seed).alias("digest"), line.rlike(r"\S").alias("said")))
+    return F.transform(F.array(marked), passages)[0]
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document without the lines that lie in a passage found earlier.
+
+    A line goes when ``min_lines`` consecutive lines around it also start earlier: in a
+    document with a smaller id, or before them in the same one. Passages are judged on the
+    input, so the first place of every line stays. Returns the id, ``n_lines``,
+    ``n_removed`` (lines) and ``text``, what is left. Blank lines count as lines, but
+    passages of nothing else stay. A null text counts as empty, one line. Rows that share
+    an id are treated alike. An empty table gives an empty result; other columns are ignored.
     """
-    chunked = docs.select(F.col(id_col).alias("id"), line_chunks(F.col(text_col), chunk_lines, window).alias("chunks"))
-    placed = (
-        chunked.select("id", F.posexplode("chunks").alias("at", "lines"))
-        .where(F.size("lines") >= min_lines)
-        .select("id", "at", F.array_join("lines", "\n").alias("chunk"))
-        .where(F.trim("chunk") != "")
-        .select(F.struct("id", "at").alias("place"), F.xxhash64("chunk").alias("hash"), F.xxhash64(F.lit(1), "chunk").alias("hash2"), "chunk")
-    )
-    by_hash = saved(
-        placed.groupBy("hash", "hash2").agg(
-            F.min("place").alias("first"), F.count("*").alias("held"), F.min("chunk").alias("low"), F.max("chunk").alias("high")
-        ).where("held > 1").select("hash", "hash2", "first", (F.col("low") == F.col("high")).alias("equal")),
-        "repeated-chunks",
-    )
-    later = placed.drop("chunk").join(by_hash.where("equal"), ["hash", "hash2"]).where("place != first")
-    removed = saved(
-        later.groupBy(F.col("place.id").alias("id")).agg(F.collect_set("place.at").alias("gone")), "removed-chunks"
+    texts = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(text_col, F.lit("")), "\n").alias("lines"))
+    placed = texts.select("id", F.inline(line_passages(F.col("lines"), min_lines, _exact_seed(texts))))
+    place = F.struct("id", "at")
+    firsts = saved(
+        placed.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("held")).where("held > 1").drop("held"),
+        "repeated-passages",
     )
-    kept = F.filter("chunks", lambda c, k: ~F.array_contains("gone", k))
-    lines = lambda chunks: F.aggregate(chunks, F.lit(0), lambda n, c: n + F.size(c)).cast("long")
+    later = placed.join(firsts, "passage").where(place != F.col("first"))
+    removed = saved(later.groupBy("id").agg(F.collect_set("at").alias("starts")), "removed-passages")
+    gone = F.flatten(F.transform(F.coalesce("starts", F.array().cast("array<int>")), lambda s: F.sequence(s, s + min_lines - 1)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
     return (
-        chunked.join(removed, "id", "left")
-        .withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
-        .withColumn("kept", kept)
+        texts.join(removed, "id", "left")
+        .withColumn("left", left)
         .select(
             F.col("id").alias(id_col),
-            lines(F.col("chunks")).alias("n_lines"),
-            (lines(F.col("chunks")) - lines(F.col("kept"))).alias("n_removed"),
-            F.array_join(F.flatten("kept"), "\n").alias("text"),
+            F.size("lines").cast("long").alias("n_lines"),
+            (F.size("lines") - F.size("left")).cast("long").alias("n_removed"),
+            F.array_join(F.transform("left", lambda k: F.get("lines", k)), "\n").alias("text"),
         )
     )

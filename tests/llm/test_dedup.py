@@ -94,6 +94,28 @@ def test_repeated_lines(spark):
     assert [(got[i]["n_removed"], got[i]["text"]) for i in (3, 4, 5)] == [(0, ""), (0, "alone"), (0, "")]
 
 
+def test_repeated_passages_of_any_length(spark):
+    rng = random.Random(11)
+    own = lambda n: [f"own line {rng.random()}" for _ in range(n)]
+    rows = []
+    for n in range(2, 11):
+        passage = own(n)
+        rows += [own(rng.randint(0, 4)) + passage + own(rng.randint(0, 4)) for _ in range(3)]
+    rows += [["same"] * 20, ["", "", *own(1), "", ""], ["a", "b", "a", "b", "a"], ["alone"], ["alone"]]
+    seen, want = set(), {}
+    for i, lines in enumerate(rows):
+        gone = [False] * len(lines)
+        for k in range(len(lines) - 1):
+            pair = tuple(lines[k : k + 2])
+            if pair in seen and any(pair):
+                gone[k : k + 2] = [True] * 2
+            seen.add(pair)
+        want[i] = (len(lines), sum(gone), "\n".join(line for line, g in zip(lines, gone) if not g))
+    got = remove_repeated_lines(table(spark, [(i, "\n".join(lines)) for i, lines in enumerate(rows)])).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == want
+    assert sum(r["n_removed"] for r in got if r["doc_id"] < 27) == 2 * sum(range(2, 11))
+
+
 @pytest.mark.parametrize(
     "operator", [exact_dedup, simhash_components, remove_repeated_words, remove_repeated_bytes, remove_repeated_lines]
 )
