@@ -20,17 +20,27 @@ from ledgerline.llm.work import saved
 #: Units that count as such when they follow a number.
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h", "mph", "km/h", "miles", "feet", "inches", "hours", "minutes", "days", "years", "dollars", "euros", "percent")
 
-_NAME = r"(?<=[\p{L},] )\p{Lu}\p{Ll}+"
+_UNIT = rf"(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
 _NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
-_UNIT = rf"(?<=\p{{N}} ?)(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
-_PLACEHOLDERS = ((_UNIT, " ⟨unit⟩ "), (_NUMBER, " ⟨number⟩ "), (_NAME, " ⟨name⟩ "))
+#: A word, a number or unit behind its mark, or a name with the space before it.
+_TOKEN = rf"[\p{{L}}\p{{M}}]+|⟨(?:{_NUMBER}|{_UNIT})|(?<=[\p{{L}},]) \p{{Lu}}\p{{Ll}}+"
+
+
+def _tokens(text: Column) -> Column:
+    """The text's words in order; numbers and units begin with ``⟨``, names with a space. Null has none."""
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"{_NUMBER}|(?<=\p{{N}} ?){_UNIT}", "⟨$0")
+    return F.regexp_extract_all(marked, F.lit(_TOKEN), F.lit(0))
+
+
+def _is_slot(token: Column) -> Column:
+    return token.startswith("⟨") | token.startswith(" ")
 
 
 def template_words(text: Column) -> Column:
     """The words of a text with numbers, units and names replaced; null has none."""
-    for pattern, placeholder in _PLACEHOLDERS:
-        text = F.regexp_replace(text, pattern, placeholder)
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}⟨⟩]+"), lambda w: w != "")
+    marked = lambda t: F.when(t.rlike(r"^⟨\p{N}"), "⟨number⟩").otherwise("⟨unit⟩")
+    word = lambda t: F.when(t.startswith(" "), "⟨name⟩").when(t.startswith("⟨"), marked(t)).otherwise(F.lower(t))
+    return F.transform(_tokens(text), word)
 
 
 def _with(value: Column, body) -> Column:
@@ -50,16 +60,16 @@ def template_windows(text: Column, words: int) -> Column:
 
 def _slots(texts: DataFrame) -> DataFrame:
     """One row per placeholder of ``id``'s text: ``at`` (word position) and ``value``."""
-    values = F.regexp_extract_all("text", F.lit(f"({_NAME}|{_NUMBER}|{_UNIT})"), F.lit(1))
-    places = _with(
-        template_words(F.col("text")),
-        lambda w: F.filter(F.sequence(F.lit(0), F.greatest(F.size(w) - 1, F.lit(0))), lambda i: F.try_element_at(w, i + 1).startswith("⟨")),
-    )
-    return texts.select("id", F.inline(F.arrays_zip(places.alias("at"), values.alias("value"))).alias("at", "value")).dropna()
+    return texts.select("id", F.posexplode(_tokens(F.col("text"))).alias("at", "value")).where(_is_slot(F.col("value")))
 
 
 def _slot_consistency(docs: DataFrame, items: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Per pair with common placeholders: the share of the item's values that map to one value."""
+    """Per pair with common placeholders: the share of the item's values that map to one value.
+
+    Equal windows may also meet at other places than the copy's. Each placeholder is judged
+    where most placeholders meet, and most equal values among those, so a verbatim copy
+    is always compared with itself.
+    """
 
     def placed(texts: DataFrame, wanted: str) -> DataFrame:
         chosen = texts.join(pairs.select(F.col(wanted).alias("id")).distinct(), "id", "left_semi")
@@ -67,16 +77,25 @@ def _slot_consistency(docs: DataFrame, items: DataFrame, pairs: DataFrame, words
 
     in_doc = placed(docs, "doc").select(F.col("id").alias("doc"), F.col("at").alias("doc_at"), "window")
     in_item = placed(items, "item").select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window")
-    shifts = in_doc.join(in_item, "window").join(pairs, ["doc", "item"], "left_semi").select("doc", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
+    covered = (
+        in_doc.join(in_item, "window")
+        .join(pairs, ["doc", "item"], "left_semi")
+        .select("doc", "item", (F.col("doc_at") - F.col("item_at")).alias("shift"), F.explode(F.sequence("item_at", F.col("item_at") + words - 1)).alias("at"))
+        .distinct()
+        .withColumn("doc_at", F.col("at") + F.col("shift"))
+    )
     item_slots = _slots(items).select(F.col("id").alias("item"), "at", F.col("value").alias("item_value"))
     doc_slots = _slots(docs.join(pairs.select(F.col("doc").alias("id")).distinct(), "id", "left_semi")).select(
         F.col("id").alias("doc"), F.col("at").alias("doc_at"), F.col("value").alias("doc_value")
     )
+    met = saved(covered.join(item_slots, ["item", "at"]).join(doc_slots, ["doc", "doc_at"]), "met-placeholders")
+    equal = F.count_if(F.col("item_value") == F.col("doc_value"))
+    fits = met.groupBy("doc", "item", "shift").agg(F.struct(F.count("*").alias("slots"), equal.alias("equal"), F.col("shift")).alias("fit"))
     return (
-        shifts.join(item_slots, "item")
-        .withColumn("doc_at", F.col("at") + F.col("shift"))
-        .join(doc_slots, ["doc", "doc_at"])
-        .groupBy("doc", "item", "shift", "item_value")
+        met.join(fits, ["doc", "item", "shift"])
+        .groupBy("doc", "item", "at", "item_value")
+        .agg(F.max_by("doc_value", "fit").alias("doc_value"))
+        .groupBy("doc", "item", "item_value")
         .agg((F.min("doc_value") == F.max("doc_value")).cast("double").alias("same"))
         .groupBy("doc", "item")
         .agg(F.avg("same").alias("slot_consistency"))

@@ -109,3 +109,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     mixed = spark.createDataFrame([(6, item.format("Paris", 7, "Bob", 90, "Carol"))], "doc_id long, text string")
     one_item = spark.createDataFrame(benchmark[:1], "item_id long, text string")
     assert find_leaks(mixed, one_item, similarity=0.85).count() == 0
+
+
+def test_verbatim_leaks_are_fully_consistent(spark):
+    # Made-up items: the first repeats names and numbers, the second also whole phrases.
+    items = [
+        (1, "when Anna gives Ben 12 pens and Carl 30 cards, Ben gives Anna 30 pens and Carl keeps 12 cards for Anna"),
+        (2, "first Anna has 5 red apples and Ben has 7 red apples and Anna has 7 red apples and Carl has 5 red apples"),
+    ]
+    before = "After 20 minutes Anna left. It was ⟨late⟩ and 3 km/h slow, "
+    docs = [(i, before + text + ", and that was all") for i, text in items]
+    docs.append((3, before + items[0][1].replace("Anna", "Dora") + ", then " + items[0][1]))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["slot_consistency"]) for r in found.collect()) == [(1, 1, 1), (2, 2, 1), (3, 1, 1)]
