@@ -1,8 +1,8 @@
 """Removal of word passages that occurred before.
 
-Repeats are found by doubling their length: a passage of ``window`` words can only repeat
-where a passage of half the length does, so the shorter ones are compared first and only
-those that repeat are extended to twice their length and compared again.
+A passage of ``window`` words can only repeat where the strings of half the length inside it
+do. One such string of each passage, chosen by content, is compared first, and only where
+it repeats are whole passages compared (see ``repeats``).
 """
 
 from __future__ import annotations
