@@ -40,6 +40,12 @@ def test_every_stage_removes_its_documents_and_no_others(spark, tables):
     assert all(r["n_tokens"] == len(r["ids"]) > 100 for r in got.values())
 
 
+def test_one_of_repeated_rows_stays(spark, tables):
+    folder = tables([(1, "a b"), (1, "a b"), (1, "a  b"), (1, "other"), (2, "a b"), (3, None), (3, ""), (4, "c"), (5, "c")], None)
+    got = corpus_pipeline.distinct_texts(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in got) == [(1, "a  b"), (1, "other"), (3, ""), (4, "c")]
+
+
 def test_filters_keep_the_columns_of_documents(spark, tables):
     folder = tables([(1, "one short text"), (2, None)], "some item that is long enough")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
