@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     bpe_codec,
+    byte_bpe,
     byte_dedup,
     chat_format,
     decontamination,
@@ -26,11 +27,12 @@ from ledgerline.llm import (
 from ledgerline.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word-level BPE vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+def tokenizer_file(folder: str | None = None, name: str = WORD_TOKENIZER) -> str:
+    """A BPE vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def remainder(id_col: str, folds: int) -> Column:
@@ -76,6 +78,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's byte-level token count and digests of its ids and of the text decoded from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return byte_bpe.encode_decode_bytes(docs, tokenizer_file(name=BYTE_RANKS), digests=True).withColumnsRenamed(
+        {"ids": "ids_sha256", "decoded": "decoded_sha256"}
+    )
+
+
 def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's words after removing those in 20-word passages found earlier."""
     left = word_dedup.remove_repeated_words(read_table(spark, tables_dir, "documents"), window=20)
