@@ -205,3 +205,46 @@ def test_model_calls_spread_over_tasks_and_keep_their_errors(spark):
     rows = batch_chat_inference(requests, client, parallel_calls=4).collect()
     assert len({r["response"] for r in rows if r["error"] is None}) == 4
     assert [r["chat_id"] for r in rows if r["error"]] == [7]
+
+
+def land(pages, folder, name):
+    """One more file of landed pages."""
+    pages.coalesce(1).write.parquet(f"{folder}/{name}-parts")
+    part = next(f for f in os.listdir(f"{folder}/{name}-parts") if f.endswith(".parquet"))
+    os.makedirs(f"{folder}/landing", exist_ok=True)
+    with open(f"{folder}/{name}-parts/{part}", "rb") as source, open(f"{folder}/landing/{name}.parquet", "wb") as target:
+        target.write(source.read())
+
+
+def test_vacancy_refresh_counts_pages_delivered_again(spark):
+    """Fetches land in order, one lands again as it was, the last again ten weeks later, and one late."""
+    folder = tables_dir("sf0.01")
+    pages, history = read_table(spark, folder, "vacancy_pages"), read_table(spark, folder, "vacancy_history")
+    work = tempfile.mkdtemp(prefix="run-")
+    fetches = [r[0] for r in pages.groupBy("fetch_id").agg(F.max("fetched_at").alias("at")).orderBy("at").collect()]
+    one = {f: pages.where(F.col("fetch_id") == f) for f in fetches}
+    later = one[fetches[-1]].limit(1).withColumn("fetched_at", F.expr("fetched_at + INTERVAL 70 DAYS"))
+    steps = [one[fetches[0]], one[fetches[2]], one[fetches[0]], one[fetches[-1]], later, one[fetches[1]]]
+    landed, lists = None, []
+    for k, step in enumerate(steps):
+        land(step, work, str(k))
+        landed = step if landed is None else landed.unionByName(step)
+        jobs.stream_vacancy_refresh(spark, f"{work}/landing", history, f"{work}/ckpt", f"{work}/out").awaitTermination()
+        got = jobs.read_latest_table(spark, f"{work}/out/list").collect()
+        assert rows_differ(got, vacancies.apply_fetches(history, landed).collect()) is None, k
+        lists.append(len([n for n in os.listdir(f"{work}/out/list") if n.startswith("snapshot=")]))
+    assert lists == [1, 2, 2, 3, 4, 5]  # pages that change nothing write no list
+
+
+def test_vacancy_refresh_reads_the_log_only_for_late_fetches(spark, monkeypatch):
+    pages = read_table(spark, tables_dir("sf0.01"), "vacancy_pages")
+    history = read_table(spark, tables_dir("sf0.01"), "vacancy_history")
+    work = tempfile.mkdtemp(prefix="run-")
+    fetches = [r[0] for r in pages.groupBy("fetch_id").agg(F.max("fetched_at").alias("at")).orderBy("at").collect()][:3]
+    sizes = []
+    apply = vacancies.apply_fetches
+    monkeypatch.setattr(vacancies, "apply_fetches", lambda old, new: sizes.append(new.select("fetch_id").distinct().count()) or apply(old, new))
+    for k, f in enumerate([fetches[0], fetches[2], fetches[1]]):
+        land(pages.where(F.col("fetch_id") == f), work, str(k))
+        jobs.stream_vacancy_refresh(spark, f"{work}/landing", history, f"{work}/ckpt", f"{work}/out").awaitTermination()
+    assert sizes == [1, 1, 3]
