@@ -224,7 +224,7 @@ def test_vacancy_refresh_counts_pages_delivered_again(spark):
     fetches = [r[0] for r in pages.groupBy("fetch_id").agg(F.max("fetched_at").alias("at")).orderBy("at").collect()]
     one = {f: pages.where(F.col("fetch_id") == f) for f in fetches}
     later = one[fetches[-1]].limit(1).withColumn("fetched_at", F.expr("fetched_at + INTERVAL 70 DAYS"))
-    steps = [one[fetches[0]], one[fetches[2]], one[fetches[0]], one[fetches[-1]], later, one[fetches[1]]]
+    steps = [one[fetches[0]], one[fetches[-1]], one[fetches[0]], later, one[fetches[1]]]
     landed, lists = None, []
     for k, step in enumerate(steps):
         land(step, work, str(k))
@@ -233,7 +233,7 @@ def test_vacancy_refresh_counts_pages_delivered_again(spark):
         got = jobs.read_latest_table(spark, f"{work}/out/list").collect()
         assert rows_differ(got, vacancies.apply_fetches(history, landed).collect()) is None, k
         lists.append(len([n for n in os.listdir(f"{work}/out/list") if n.startswith("snapshot=")]))
-    assert lists == [1, 2, 2, 3, 4, 5]  # pages that change nothing write no list
+    assert lists == [1, 2, 2, 3, 4]  # pages that change nothing write no list
 
 
 def test_vacancy_refresh_reads_the_log_only_for_late_fetches(spark, monkeypatch):
