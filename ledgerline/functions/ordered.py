@@ -75,7 +75,12 @@ def running_sums(
 
 
 def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str | Column, name: str = "median", times: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str | Column,
+    name: str = "median",
+    times: str | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per ``keys`` group (NULLs skipped).
 
@@ -83,7 +88,7 @@ def exact_median(
     double. Values are first counted per (group, value), so repeats cost nothing;
     ranks come from :func:`running_sums`, so no task holds a whole group. Groups
     without any value are absent from the result. With ``times``, a row counts as often
-    as that column says.
+    as that column says. ``count`` names a column for the number of values of each group.
     """
     v = F.col(value) if isinstance(value, str) else value
     counted = (
@@ -107,4 +112,5 @@ def exact_median(
         return (first < k) & (F.col("_cum") >= k)
 
     hits = with_n.where(covers(lower) | covers(upper))
-    return hits.groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2).alias(name))
+    counted_values = [F.max("_n").alias(count)] if count else []
+    return hits.groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2).alias(name), *counted_values)

@@ -176,25 +176,29 @@ def alias_pattern(alias: str | Column) -> Column:
     return F.concat(F.lit("(?iu)(?<![\\p{L}\\p{N}])"), quoted, F.lit("(?![\\p{L}\\p{N}])"))
 
 
+def _words(text: str | Column) -> Column:
+    """The runs of letters and digits of a text in lower case, after an empty one."""
+    return F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+
+
 def extract_skills(vacancies: DataFrame, aliases: DataFrame, text_col: str = "requirement") -> DataFrame:
     """Distinct (id, skill) pairs whose alias occurs in the text as a whole token.
 
-    The alias dictionary is a fixed, small list, joined by broadcast to every vacancy
-    with a cheap case-folded substring test first; the bounded regex only runs on
-    candidate pairs. No shuffle of the vacancies is needed for the match itself.
+    Each text is cut into its words once, and the words are looked up in the dictionary by an
+    equi-join, so the work does not grow with the number of aliases. An alias of one plain
+    word is settled by that. One with several words or punctuation, such as ``c++``, is filed
+    under its first word and then searched for in the texts that hold this word.
     """
-    words = (
-        aliases.select("skill", F.lower(F.trim("alias")).alias("needle"), alias_pattern("alias").alias("pattern"))
+    needle = F.lower(F.trim("alias"))
+    known = (
+        aliases.select("skill", needle.alias("needle"), F.coalesce(F.get(_words(needle), 1), F.lit("")).alias("word"), alias_pattern("alias").alias("pattern"))
         .where(F.col("needle") != "")
         .dropDuplicates(["skill", "needle"])
     )
-    texts = vacancies.select("id", F.col(text_col).alias("_text")).where(F.col("_text").isNotNull())
-    # CASE keeps the order: the regex is compiled only for pairs passing the substring test.
-    hit = F.when(F.instr(F.lower("_text"), F.col("needle")) > 0, F.regexp_like("_text", F.col("pattern"))).otherwise(
-        F.lit(False)
-    )
-    matched = texts.join(F.broadcast(words), hit)
-    return matched.select("id", "skill").distinct()
+    said = vacancies.select("id", F.col(text_col).alias("_text"), F.explode(_words(text_col)).alias("word"))
+    # CASE keeps the order: the pattern is compiled only where the word alone does not settle it.
+    found = said.join(known, "word").where(F.when(F.col("needle") == F.col("word"), F.lit(True)).otherwise(F.regexp_like("_text", F.col("pattern"))))
+    return found.select("id", "skill").distinct()
 
 
 def skill_frequency(vacancies: DataFrame, aliases: DataFrame, k: int = 10) -> DataFrame:
@@ -216,13 +220,11 @@ def salary_by_skill(vacancies: DataFrame, aliases: DataFrame) -> DataFrame:
     """Median salary per skill and its gap to the overall median salary."""
     pay = vacancies.select("id", salary_kzt().alias("salary")).where(F.col("salary").isNotNull())
     pairs = extract_skills(vacancies, aliases).join(pay, "id")
-    counts = pairs.groupBy("skill").agg(F.count(F.lit(1)).alias("with_salary"))
-    medians = exact_median(pairs, ["skill"], "salary", "median_salary")
+    medians = exact_median(pairs, ["skill"], "salary", "median_salary", count="with_salary")
     overall = exact_median(pay, [], "salary", "overall")
     gap = F.col("median_salary") - F.col("overall")
     return (
-        counts.join(medians, "skill")
-        .crossJoin(F.broadcast(overall))
+        medians.crossJoin(F.broadcast(overall))
         .select(
             "skill",
             "with_salary",

@@ -80,6 +80,14 @@ def test_skill_aliases_match_whole_tokens_only(spark):
     assert got == [("2", "1C"), ("2", "MS SQL"), ("2", "SQL"), ("3", "PostgreSQL"), ("3", "Python")]
 
 
+def test_skill_aliases_with_several_words_and_punctuation(spark):
+    # Invented requirement texts for the test.
+    vac = spark.createDataFrame([("1", "C++/Power  BI"), ("2", "asp.NET, c#5"), ("3", "(.net) Power BI, C#"), ("4", "a ++ b")], "id string, requirement string")
+    aliases = spark.createDataFrame([("C++", "c++"), ("Power BI", "Power BI"), (".NET", ".net"), ("C#", "c#"), ("Plus", "++"), ("None", " ")], "skill string, alias string")
+    got = sorted(tuple(r) for r in market.extract_skills(vac, aliases).collect())
+    assert got == [("1", "C++"), ("3", ".NET"), ("3", "C#"), ("3", "Power BI"), ("4", "Plus")]
+
+
 def test_exact_median_even_count_and_hot_group(spark):
     rows = [("a", float(v)) for v in range(1, 1001)] + [("b", 1.0), ("b", 4.0)] + [("c", None)]
     df = spark.createDataFrame(rows, "city string, salary double")
