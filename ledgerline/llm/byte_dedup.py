@@ -33,16 +33,17 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, id_col: str = "doc
     same document included; the first occurrence goes too. Strings are judged on the input
     and never cross documents. Returns the id, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal runs removed) and ``bytes``, what is left. A null text counts as empty. Rows
-    that share an id are documents of their own. An empty table gives an empty result;
+    that share an id are documents of their own; ``docs`` must give its rows in the same
+    order each time, as a table read from files does. An empty table gives an empty result;
     other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    repeats = repeated_windows(texts, text_codes, window, keep_first=False)
+    texts = docs.select(F.monotonically_increasing_id().alias("id"), F.col(id_col).alias("name"), F.col(text_col).alias("text"))
+    repeats = repeated_windows(texts.drop("name"), text_codes, window, keep_first=False)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
+            for doc, text, runs in zip(batch["name"], batch["text"], batch["runs"]):
                 data = np.frombuffer((text or "").encode(), dtype=np.uint8)
                 gone = covered(len(data), runs, window)
                 spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())

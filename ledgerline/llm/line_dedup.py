@@ -52,21 +52,23 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, id_col: str = "do
     input, so the first place of every line stays. Returns the id, ``n_lines``,
     ``n_removed`` (lines) and ``text``, what is left. Blank lines count as lines, but
     passages of nothing else stay. A null text counts as empty, one line. Rows that share
-    an id are treated alike. An empty table gives an empty result; other columns are ignored.
+    an id are documents of their own, the one that ``docs`` gives first being the earlier;
+    ``docs`` must give its rows in the same order each time, as a table read from files does.
+    An empty table gives an empty result; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(text_col, F.lit("")), "\n").alias("lines"))
-    placed = texts.select("id", F.inline(line_passages(F.col("lines"), min_lines, _exact_seed(texts))))
-    place = F.struct("id", "at")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.split(F.coalesce(text_col, F.lit("")), "\n").alias("lines"))
+    placed = texts.select("id", "row", F.inline(line_passages(F.col("lines"), min_lines, _exact_seed(texts))))
+    place = F.struct("id", "row", "at")
     firsts = saved(
         placed.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("held")).where("held > 1").drop("held"),
         "repeated-passages",
     )
     later = placed.join(firsts, "passage").where(place != F.col("first"))
-    removed = saved(later.groupBy("id").agg(F.collect_set("at").alias("starts")), "removed-passages")
+    removed = saved(later.groupBy("row").agg(F.collect_set("at").alias("starts")), "removed-passages")
     gone = F.flatten(F.transform(F.coalesce("starts", F.array().cast("array<int>")), lambda s: F.sequence(s, s + min_lines - 1)))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
     return (
-        texts.join(removed, "id", "left")
+        texts.join(removed, "row", "left")
         .withColumn("left", left)
         .select(
             F.col("id").alias(id_col),

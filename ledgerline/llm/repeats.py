@@ -49,10 +49,12 @@ def _anchors(texts: DataFrame, codes: Codes, window: int) -> DataFrame:
         for batch in batches:
             parts = [_extents(codes(text or ""), window) for text in batch["text"]]
             first, last, key, extent = (np.concatenate([p[k] for p in parts]) if parts else [] for k in range(4))
-            ids = np.repeat(batch["id"].to_numpy(), [len(p[0]) for p in parts])
-            yield pd.DataFrame({"id": ids, "first": first, "last": last, "key": key, "extent": extent})
+            held = [len(p[0]) for p in parts]
+            place = {name: np.repeat(batch[name].to_numpy(), held) for name in names}
+            yield pd.DataFrame({**place, "first": first, "last": last, "key": key, "extent": extent})
 
-    return texts.mapInPandas(run, "id long, first int, last int, key long, extent long")
+    names = [name for name in texts.columns if name != "text"]
+    return texts.mapInPandas(run, f"{' long, '.join(names)} long, first int, last int, key long, extent long")
 
 
 def _window_hashes(wanted: DataFrame, codes: Codes, window: int) -> DataFrame:
@@ -60,27 +62,30 @@ def _window_hashes(wanted: DataFrame, codes: Codes, window: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, starts, hashes = [], [], []
-            for doc, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
+            starts, hashes = [], []
+            for text, runs in zip(batch["text"], batch["runs"]):
                 at = np.concatenate([np.arange(r["first"], r["last"] + 1, dtype=np.int32) for r in runs])
-                ids.append(np.full(len(at), doc))
                 starts.append(at)
                 hashes.append(RollingHash(codes(text)).slices(at, at + window).view(np.int64))
-            if ids:
-                yield pd.DataFrame({"id": np.concatenate(ids), "at": np.concatenate(starts), "hash": np.concatenate(hashes)})
+            if starts:
+                place = {name: np.repeat(batch[name].to_numpy(), list(map(len, starts))) for name in names}
+                yield pd.DataFrame({**place, "at": np.concatenate(starts), "hash": np.concatenate(hashes)})
 
-    return wanted.mapInPandas(run, "id long, at int, hash long")
+    names = [name for name in wanted.columns if name not in ("text", "runs")]
+    return wanted.mapInPandas(run, f"{' long, '.join(names)} long, at int, hash long")
 
 
 def repeated_windows(texts: DataFrame, codes: Codes, window: int, keep_first: bool) -> DataFrame:
     """Per ``id``, the ``runs`` (``first`` to ``last``) of starts of repeated windows.
 
-    ``texts`` has ``id`` and ``text``. With ``keep_first`` a window counts only if it also
-    starts earlier, in a smaller id or before it in the same text; otherwise every place of
-    a window that occurs twice counts. Texts without any are left out.
+    ``texts`` has ``text`` and ``id``, a number of its own for each row. With ``keep_first``
+    it also has ``rank``, and a window counts only if it also starts earlier: in a text of
+    lower rank, then of smaller id, or before it in the same text. Otherwise every place of a
+    window that occurs twice counts. Texts without any are left out.
     """
+    own = ["rank", "id"] if keep_first else ["id"]
     anchors = saved(_anchors(texts, codes, window), "anchors")
-    place = F.struct("id", "first")
+    place = F.struct(*own, "first")
     keys = saved(
         anchors.groupBy("key")
         .agg(F.count("*").alias("held"), F.min("extent").alias("low"), F.max("extent").alias("high"))
@@ -95,8 +100,8 @@ def repeated_windows(texts: DataFrame, codes: Codes, window: int, keep_first: bo
     copies = placed.where("NOT is_origin") if keep_first else placed.where("held > 1").unionByName(met.where("NOT mixed"), allowMissingColumns=True)
 
     edges = placed.where("mixed AND is_origin").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = saved(_window_hashes(texts.join(edges, "id").select("id", "text", "runs"), codes, window), "edge-windows")
-    start = F.struct("id", "at")
+    windows = saved(_window_hashes(texts.join(edges, "id").select(*own, "text", "runs"), codes, window), "edge-windows")
+    start = F.struct(*own, "at")
     counted = [F.count("*").alias("held"), *([F.min(start).alias("origin")] if keep_first else [])]
     again = saved(windows.groupBy("hash").agg(*counted).where("held > 1").drop("held"), "repeated-windows")
     single = windows.join(again, "hash")

@@ -31,10 +31,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_
     A word goes when ``window`` consecutive words around it also start earlier: in a
     document with a smaller id, or before them in the same one. Passages are judged on the
     input. Returns the id, ``n_words``, ``n_removed`` and ``text``, the words left, joined
-    by one space. Null and empty texts have no words. Rows that share an id are treated
-    alike. An empty table gives an empty result; other columns are ignored.
+    by one space. Null and empty texts have no words. Rows that share an id are documents of
+    their own, the one that ``docs`` gives first being the earlier; ``docs`` must give its
+    rows in the same order each time, as a table read from files does. An empty table gives
+    an empty result; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.monotonically_increasing_id().alias("id"), F.col(id_col).alias("rank"), F.col(text_col).alias("text"))
     repeats = repeated_windows(texts, word_codes, window, keep_first=True)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,6 +48,6 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_
                 counts.append(len(words))
                 removed.append(int(gone.sum()))
                 left.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode())
-            yield pd.DataFrame({id_col: batch["id"], "n_words": counts, "n_removed": removed, "text": left})
+            yield pd.DataFrame({id_col: batch["rank"], "n_words": counts, "n_removed": removed, "text": left})
 
     return texts.join(repeats, "id", "left").mapInPandas(run, f"`{id_col}` long, n_words long, n_removed long, text string")

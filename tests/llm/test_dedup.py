@@ -116,6 +116,22 @@ def test_repeated_passages_of_any_length(spark):
     assert sum(r["n_removed"] for r in got if r["doc_id"] < 27) == 2 * sum(range(2, 11))
 
 
+def test_rows_that_share_an_id(spark):
+    """Each row is judged by its own text, however different the texts behind one id are."""
+    passage = " ".join(f"word{k}" for k in range(40))
+    rows = [(1, f"{passage} end"), (1, "short"), (1, "one\ntwo\nthree"), (2, f"start {passage}"), (2, "one\ntwo"), (2, "x")]
+    docs = table(spark, rows).coalesce(1)
+    words = [(r["doc_id"], r["n_removed"], r["text"]) for r in remove_repeated_words(docs, window=10).collect()]
+    kept = [(1, 0, f"{passage} end"), (1, 0, "short"), (1, 0, "one two three"), (2, 40, "start"), (2, 0, "one two"), (2, 0, "x")]
+    assert sorted(words) == sorted(kept)
+    left = [(r["doc_id"], r["n_removed"], bytes(r["bytes"])) for r in remove_repeated_bytes(docs, window=30).collect()]
+    size = len(passage)
+    gone = [(1, size, b" end"), (1, 0, b"short"), (1, 0, b"one\ntwo\nthree"), (2, size, b"start "), (2, 0, b"one\ntwo"), (2, 0, b"x")]
+    assert sorted(left) == sorted(gone)
+    lines = [(r["doc_id"], r["n_removed"], r["text"]) for r in remove_repeated_lines(docs).collect()]
+    assert sorted(lines) == sorted([*((i, 0, t) for i, t in rows if t != "one\ntwo"), (2, 2, "")])
+
+
 @pytest.mark.parametrize(
     "operator", [exact_dedup, simhash_components, remove_repeated_words, remove_repeated_bytes, remove_repeated_lines]
 )
