@@ -1,7 +1,7 @@
 """Benchmark items inside documents, also with other numbers, names or units.
 
-Texts are turned into templates: numbers, units after a number, and capitalised words
-inside a sentence become typed placeholders, everything else is lower-cased words. Windows
+Texts are turned into templates: numbers, units after a number, and capitalised words, at
+the start of a sentence too, become typed placeholders, everything else is lower-cased words. Windows
 of template words are joined by hash, and an item counts as contained when a document has
 most of its windows. Where the match covers placeholders, the values behind them must map
 consistently: one value of the item always stands for one value in the document.
@@ -22,24 +22,25 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h"
 
 _UNIT = rf"(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
 _NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
-#: A word, a number or unit behind its mark, or a name with the space before it.
-_TOKEN = rf"[\p{{L}}\p{{M}}]+|⟨(?:{_NUMBER}|{_UNIT})|(?<=[\p{{L}},]) \p{{Lu}}\p{{Ll}}+"
+_NAME = r"(?<![\p{L}\p{M}])\p{Lu}\p{Ll}+(?![\p{L}\p{M}])"
+#: A word, or a number, unit or name behind its mark.
+_TOKEN = rf"[\p{{L}}\p{{M}}]+|⟨(?:{_NUMBER}|{_UNIT}|{_NAME})"
 
 
 def _tokens(text: Column) -> Column:
-    """The text's words in order; numbers and units begin with ``⟨``, names with a space. Null has none."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"{_NUMBER}|(?<=\p{{N}} ?){_UNIT}", "⟨$0")
+    """The text's words in order; numbers, units and names begin with ``⟨``. Null has none."""
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"{_NUMBER}|(?<=\p{{N}} ?){_UNIT}|{_NAME}", "⟨$0")
     return F.regexp_extract_all(marked, F.lit(_TOKEN), F.lit(0))
 
 
 def _is_slot(token: Column) -> Column:
-    return token.startswith("⟨") | token.startswith(" ")
+    return token.startswith("⟨")
 
 
 def template_words(text: Column) -> Column:
     """The words of a text with numbers, units and names replaced; null has none."""
-    marked = lambda t: F.when(t.rlike(r"^⟨\p{N}"), "⟨number⟩").otherwise("⟨unit⟩")
-    word = lambda t: F.when(t.startswith(" "), "⟨name⟩").when(t.startswith("⟨"), marked(t)).otherwise(F.lower(t))
+    marked = lambda t: F.when(t.rlike(r"^⟨\p{N}"), "⟨number⟩").when(t.rlike(r"^⟨\p{Lu}"), "⟨name⟩").otherwise("⟨unit⟩")
+    word = lambda t: F.when(_is_slot(t), marked(t)).otherwise(F.lower(t))
     return F.transform(_tokens(text), word)
 
 
@@ -49,11 +50,12 @@ def _with(value: Column, body) -> Column:
 
 
 def template_windows(text: Column, words: int) -> Column:
-    """The hash of each run of ``words`` template words, in order."""
+    """The hash of each run of ``words`` template words, in order; of all of them if there are fewer."""
 
     def windows(hashes: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(hashes) - words)
-        return F.when(F.size(hashes) >= words, F.transform(starts, lambda i: F.xxhash64(*[hashes[i + k] for k in range(words)])))
+        runs = F.transform(starts, lambda i: F.xxhash64(*[hashes[i + k] for k in range(words)]))
+        return F.when(F.size(hashes) >= words, runs).when(F.size(hashes) > 0, F.array(F.xxhash64(F.size(hashes), hashes)))
 
     return _with(F.transform(template_words(text), lambda w: F.xxhash64(w)), windows)
 
@@ -117,8 +119,9 @@ def find_leaks(
     Returns the two ids, ``matched_windows`` and ``item_windows`` (distinct template windows
     of ``words`` words), their ratio ``containment``, at least ``similarity``, and
     ``slot_consistency``, at least ``similarity`` too and 1 where no placeholder is covered.
-    Items with fewer than ``words`` words have no window and are never found. Null and empty
-    texts contain nothing. Rows that share an id count as one text; repeated items are
+    An item with fewer than ``words`` words is compared whole, with documents that hold
+    nothing else: anywhere else such a phrase proves nothing. Null and empty texts contain
+    nothing. Rows that share an id count as one text; repeated items are
     reported once. Empty tables give an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

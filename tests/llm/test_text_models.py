@@ -122,3 +122,22 @@ def test_verbatim_leaks_are_fully_consistent(spark):
     docs.append((3, before + items[0][1].replace("Anna", "Dora") + ", then " + items[0][1]))
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r["doc_id"], r["item_id"], r["slot_consistency"]) for r in found.collect()) == [(1, 1, 1), (2, 2, 1), (3, 1, 1)]
+
+
+def test_renamed_short_sentences_and_short_items(spark):
+    # Made-up questions of one to ten sentences, most of which begin with a name.
+    rng = random.Random(9)
+    verbs, things = "buys sells paints breaks finds hides mends lends".split(), "pears chairs boats lamps coins stamps drums kites".split()
+
+    def question(sentences):
+        said = [f"{{{rng.randint(0, 1)}}} {rng.choice(verbs)} {rng.randint(2, 99)} {rng.choice(things)} {rng.choice(['today', 'again', 'for now'])}." for _ in range(sentences)]
+        return " ".join([*said, f"How many {rng.choice(things)} does {{0}} have?"])
+
+    asked = [question(1 + k % 10) for k in range(40)]
+    items = spark.createDataFrame([(k, q.format("Tom", "Anna")) for k, q in enumerate(asked)] + [(100, "Who is Tom?")], "item_id long, text string")
+    docs = [(k, f'Some notes.\n"{q.format("Bob", "Mary")}" That was all.') for k, q in enumerate(asked)]
+    docs += [(50 + k, question(1 + k % 10).format("Bob", "Mary")) for k in range(40)] + [(100, "Who is Ben?"), (101, "Do you know who is Ben?")]
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
+    assert len({(k, k) for k in range(40)} & found) >= 36
+    assert len({d for d, _ in found if 50 <= d < 100 or d == 101}) <= 2
+    assert (100, 100) in found
