@@ -18,7 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.work import saved
+
 UNKNOWN = "und"
+_LEAST_SLOT_BITS = 20
 _PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -38,14 +41,16 @@ def letter_grams(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """``slots`` hold the language masks; bit ``k`` stands for ``languages[k]``."""
+    """``slots`` hold the language masks, one row of 64-bit words a slot; bit ``k`` stands for ``languages[k]``."""
 
     languages: list[str]
     slots: np.ndarray
 
     @classmethod
-    def build(cls, languages: list[str], grams: np.ndarray, masks: np.ndarray, slot_bits: int) -> LanguageFilter:
-        made = cls(languages, np.zeros(1 << slot_bits, dtype=np.uint64))
+    def build(cls, languages: list[str], grams: np.ndarray, masks: np.ndarray) -> LanguageFilter:
+        """A filter of n-grams with their masks, with at least four slots for each n-gram."""
+        slot_bits = max(_LEAST_SLOT_BITS, (4 * len(grams)).bit_length())
+        made = cls(languages, np.zeros((1 << slot_bits, masks.shape[1]), dtype=np.uint64))
         for probe in made._probes(grams):
             np.bitwise_or.at(made.slots, probe, masks)
         return made
@@ -56,7 +61,7 @@ class LanguageFilter:
 
     def chance(self) -> np.ndarray:
         """Per language, the share of unknown n-grams that the filter takes for its own."""
-        filled = [np.mean(self.slots >> np.uint64(k) & np.uint64(1)) for k in range(len(self.languages))]
+        filled = [np.mean(self.slots[:, k // 64] >> np.uint64(k % 64) & np.uint64(1)) for k in range(len(self.languages))]
         return np.array(filled) ** len(_PROBES)
 
     def shares(self, text: str, chance: np.ndarray) -> np.ndarray | None:
@@ -68,7 +73,7 @@ class LanguageFilter:
         masks = self.slots[first]
         for probe in rest:
             masks &= self.slots[probe]
-        hits = np.array([np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(self.languages))])
+        hits = np.array([np.count_nonzero(masks[:, k // 64] & np.uint64(1 << k % 64)) for k in range(len(self.languages))])
         return np.clip((hits / len(grams) - chance) / (1 - chance), 0, 1)
 
 
@@ -78,28 +83,22 @@ def train_filter(
     lang_col: str = "lang",
     id_col: str = "doc_id",
     sample_per_language: int = 2000,
-    max_grams: int = 200_000,
-    slot_bits: int = 20,
 ) -> LanguageFilter:
     """A filter learned from rows that have a text and a language.
 
     About ``sample_per_language`` rows of each language are read, chosen by a hash of their
     id. An n-gram belongs to the languages in which its frequency is at least half of its
-    highest; the ``max_grams`` most frequent are kept. At most 64 languages fit, the most
-    frequent ones.
+    highest. The filter holds all languages and all n-grams of these rows.
     """
     labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in sizes]
     if not languages:
-        return LanguageFilter([], np.zeros(1 << slot_bits, dtype=np.uint64))
+        return LanguageFilter([], np.zeros((1, 1), dtype=np.uint64))
     parts = 1_000_000
-    chosen = F.lit(False)
-    number = F.lit(None).cast("int")
-    for k, r in enumerate(sizes):
-        own = F.col("lang") == r["lang"]
-        chosen = chosen | (own & (F.pmod(F.xxhash64("id"), F.lit(parts)) < int(parts * min(1.0, sample_per_language / r["count"]))))
-        number = F.when(own, k).otherwise(number)
+    known = F.create_map(*[F.lit(v) for k, r in enumerate(sizes) for v in (r["lang"], k)])
+    wanted = F.create_map(*[F.lit(v) for r in sizes for v in (r["lang"], int(parts * min(1.0, sample_per_language / r["count"])))])
+    chosen = F.pmod(F.xxhash64("id"), F.lit(parts)) < wanted[F.col("lang")]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -107,14 +106,22 @@ def train_filter(
                 grams, counts = np.unique(np.concatenate([letter_grams(t) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"k": k, "gram": grams.astype(np.int64), "n": counts})
 
-    counted = labelled.where(chosen).select(number.alias("k"), "text").mapInPandas(count, "k int, gram long, n long")
-    per_language = [F.sum(F.when(F.col("k") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(len(languages))]
-    rows = counted.groupBy("gram").agg(*per_language, F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(max_grams).toPandas()
-    counts = rows[[f"n{k}" for k in range(len(languages))]].to_numpy(dtype=float)
-    shares = counts / np.maximum(counts.sum(axis=0), 1)
-    member = (shares >= 0.5 * shares.max(axis=1, keepdims=True)) & (shares > 0)
-    masks = (member * (1 << np.arange(len(languages), dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
-    return LanguageFilter.build(languages, rows["gram"].to_numpy(dtype=np.int64).view(np.uint64), masks, slot_bits)
+    sample = labelled.where(chosen).select(known[F.col("lang")].alias("k"), "text").mapInPandas(count, "k int, gram long, n long")
+    counted = saved(sample.groupBy("k", "gram").agg(F.sum("n").alias("n")), "letter-grams")
+    frequency = F.col("n") / F.col("total")
+    by_gram = (
+        counted.join(counted.groupBy("k").agg(F.sum("n").alias("total")), "k")
+        .groupBy("gram")
+        .agg(F.max(frequency).alias("most"), F.collect_list(F.struct("k", frequency.alias("frequency"))).alias("held"))
+    )
+
+    def mask(word: int) -> Column:
+        own = F.filter("held", lambda h: (h["frequency"] >= 0.5 * F.col("most")) & (F.floor(h["k"] / 64) == word))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda m, h: m.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), h["k"] % 64)))
+
+    words = -(-len(languages) // 64)
+    rows = by_gram.select("gram", *[mask(w).alias(f"mask{w}") for w in range(words)]).toPandas().to_numpy(dtype=np.int64).view(np.uint64)
+    return LanguageFilter.build(languages, rows[:, 0], rows[:, 1:])
 
 
 def identify_language(docs: DataFrame, languages: LanguageFilter, *keep: Column | str, text_col: str = "text") -> DataFrame:

@@ -32,6 +32,19 @@ def test_language_of_odd_texts(spark):
     assert identify_language(docs, train_filter(docs.limit(0)), "doc_id").first()["lang_pred"] == "und"
 
 
+def test_many_languages(spark):
+    # Seventy made-up languages, each with syllables of its own.
+    rng = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyzäöüßéèçñøåæ"
+    syllables = [["".join(rng.choices(letters, k=3)) for _ in range(25)] for _ in range(70)]
+    say = lambda k: " ".join("".join(rng.choices(syllables[k], k=rng.randint(1, 3))) for _ in range(40))
+    rows = [(10 * k + i, say(k), f"l{k}") for k in range(70) for i in range(4)]
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(k, say(k), None) for k in range(70)], docs.schema)
+    found = identify_language(asked, train_filter(docs), "doc_id").collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {k: f"l{k}" for k in range(70)}
+
+
 def test_toxicity_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{FOLDER}/labels.parquet").dropna()
     rows = toxic_documents(spark, FOLDER).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
