@@ -102,16 +102,8 @@ def text_identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return blocks.where("i = 0").drop("i", "n", "name").join(whole.drop("i"), "row")
 
 
-def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 4096) -> DataFrame:
-    """Groups of rows whose texts are equal apart from white space, and the row each group keeps.
-
-    Returns one row per input row: the id, ``keep_id``, ``group_size``, ``kept`` and
-    ``text_sha256`` (of the text without white space). The row with the most characters
-    in its original text stays, then the one with the smallest id. A null text counts as
-    empty, so empty, blank and null texts form one group. Repeated rows with one id are
-    copies too: one of them has ``kept`` true. An empty table gives an empty result;
-    other columns are ignored.
-    """
+def _copies(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
+    """One row per input row: ``row``, ``id``, ``keep_id``, ``group_size``, ``kept``, ``sha256``."""
     rows = saved(text_identities(docs, id_col, text_col, block_bytes), "identities")
     best = F.struct(F.col("chars"), -F.col("id"), F.col("id"), -F.col("row"), F.col("row"))
     groups = saved(
@@ -119,9 +111,36 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     alone = F.col("group_size").isNull()
     return rows.join(groups, ["n", "name"], "left").select(
-        F.col("id").alias(id_col),
+        "row",
+        "id",
         F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         (alone | (F.col("best.row") == F.col("row"))).alias("kept"),
-        F.col("sha256").alias("text_sha256"),
+        "sha256",
+    )
+
+
+def distinct_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 4096) -> DataFrame:
+    """``docs`` with one row of each group of equal texts: the one that :func:`exact_dedup` keeps.
+
+    Rows are left out by their place in ``docs``, so rows that share an id are told apart and
+    texts need not be compared again. ``docs`` must therefore give its rows in the same order
+    each time, as a table read from files does.
+    """
+    dropped = saved(_copies(docs, id_col, text_col, block_bytes).where("NOT kept").select(F.col("row").alias("_place")), "dropped-copies")
+    return docs.withColumn("_place", F.monotonically_increasing_id()).join(dropped, "_place", "left_anti").select(*docs.columns)
+
+
+def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 4096) -> DataFrame:
+    """Groups of rows whose texts are equal apart from white space, and the row each group keeps.
+
+    Returns one row per input row: the id, ``keep_id``, ``group_size``, ``kept`` and
+    ``text_sha256`` (of the text without white space). The row with the most characters
+    in its original text stays, then the one with the smallest id. A null text counts as
+    empty, so empty, blank and null texts form one group. Repeated rows with one id are
+    copies too: one of them has ``kept`` true. An empty table gives an empty result;
+    other columns are ignored.
+    """
+    return _copies(docs, id_col, text_col, block_bytes).select(
+        F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256")
     )
