@@ -32,13 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group that is equal apart from white space, also where rows share a ``doc_id``."""
-    text = ["doc_id", "text_sha256"]
-    held = exact_dedup.exact_dedup(docs).groupBy(*text).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    copies = saved(held.where("NOT kept OR rows > 1").select(*text, "kept"), "copies-by-text")
-    named = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.sha2(exact_dedup.normalised(F.col("text")).cast("binary"), 256).alias("text_sha256"))
-    longest = F.struct(F.char_length(F.coalesce("doc.text", F.lit(""))), F.col("doc"))
-    repeated = named.join(copies.where("kept"), text, "left_semi").groupBy(*text).agg(F.max_by("doc", longest).alias("doc"))
-    return named.join(copies, text, "left_anti").select("doc.*").unionByName(repeated.select("doc.*"))
+    return exact_dedup.distinct_rows(docs)
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
