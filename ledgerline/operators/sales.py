@@ -287,3 +287,40 @@ def sales_forecast(deals: DataFrame, plans: DataFrame, first_month: str = "2025-
     return expected.join(monthly_plans(wanted), ["manager_id", "month"], "left").select(
         "manager_id", "month", "forecast", _money("plan").alias("plan"), attainment("forecast", "plan").alias("expected_kpi")
     )
+
+
+def sales_growth_drivers(deals: DataFrame, partners: DataFrame, locations: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
+    """What each manager, partner, business line and region added to the growth over the year before.
+
+    ``number_effect`` is the growth from the number of deals at last year's mean size; the rest
+    of ``growth`` comes from their size. Deals are summed per manager, partner and location
+    first, so the four dimensions multiply few rows.
+    """
+    sums = {}
+    for y in (year - 1, year):
+        of_year = F.year("sale_date") == y
+        sums[f"deals_{y}"] = F.count_if(of_year)
+        sums[f"sales_{y}"] = F.coalesce(F.sum(F.when(of_year, F.col("amount"))), F.lit(0))
+    known = deals.where(F.col("amount").isNotNull() & F.col("sale_date").between(f"{year - 1}-01-01", f"{year}-12-31"))
+    folded = known.groupBy("manager_id", "partner_id", "location_id").agg(*[e.alias(n) for n, e in sums.items()])
+    lines = partners.select("partner_id", F.nullif(F.trim("business_line"), F.lit("")).alias("business_line"))
+    placed = folded.join(lines, "partner_id", "left").join(locations.select("location_id", "region"), "location_id", "left")
+    members = {"manager": F.col("manager_id").cast("string"), "partner": F.col("partner_id").cast("string")}
+    members |= {"business_line": F.col("business_line"), "region": F.col("region")}
+    copies = placed.select(F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), m.alias("member")) for d, m in members.items()])).alias("of"), *sums)
+    totals = copies.groupBy("of.dimension", "of.member").agg(*[F.sum(n).alias(n) for n in sums])
+    company = totals.agg(F.sum(F.when(F.col("dimension") == "manager", F.col(f"sales_{year - 1}"))).alias("_before"))
+    before, number = F.col(f"sales_{year - 1}"), F.col(f"deals_{year - 1}")
+    growth = F.col(f"sales_{year}") - before
+    from_number = (F.col(f"deals_{year}") - number) * before.cast("double") / F.nullif(number, F.lit(0))
+    return totals.crossJoin(F.broadcast(company)).select(
+        "dimension",
+        "member",
+        f"deals_{year - 1}",
+        f"deals_{year}",
+        _money(before).alias(f"sales_{year - 1}"),
+        _money(f"sales_{year}").alias(f"sales_{year}"),
+        _money(growth).alias("growth"),
+        F.coalesce(growth.cast("double") / F.nullif(F.col("_before"), F.lit(0)).cast("double"), F.lit(0.0)).alias("contribution"),
+        F.coalesce(from_number, growth.cast("double")).alias("number_effect"),
+    )

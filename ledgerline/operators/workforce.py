@@ -248,3 +248,35 @@ def workforce_measure_cube(staff: DataFrame, years: Sequence[int] = MEASURE_YEAR
     return measures.select(
         with_year.alias("filters"), *keys[1:], "headcount", "leavers", turnover_rate().alias("turnover_rate"), *averaged
     )
+
+
+def staff_survival(staff: DataFrame, start: str = "2023-01-01", end: str = "2025-12-31") -> DataFrame:
+    """Per year of service: how many days people were employed in it, how many left, and who stays.
+
+    Only days between ``start`` and ``end`` count, so people hired earlier join in the service
+    year they have reached. ``leave_rate`` is leavers per year of employment, ``survival`` the
+    share of new hires expected to stay beyond the year. An employment gives one row for each
+    service year that it meets in the period.
+    """
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    hired, left = F.col("hire_date"), F.col("termination_date")
+    spells = (
+        staff.where(F.col("emp_id").isNotNull() & hired.isNotNull() & (left.isNull() | (left >= hired)))
+        .select("emp_id", "hire_date", "termination_date")
+        .distinct()
+        .select(
+            F.datediff(F.greatest(hired, first), hired).alias("a"),
+            F.datediff(F.least(F.coalesce(left, last), last), hired).alias("b"),
+            F.coalesce(left <= last, F.lit(False)).alias("left"),
+        )
+        .where("a <= b")
+    )
+    year = F.col("service_year")
+    years = spells.select("*", F.explode(F.sequence(F.floor(F.col("a") / 365), F.floor(F.col("b") / 365))).alias("service_year"))
+    rates = years.groupBy((year + 1).cast("int").alias("service_year")).agg(
+        F.sum(F.least("b", year * 365 + 364) - F.greatest("a", year * 365) + 1).alias("exposure_days"),
+        F.count_if(F.col("left") & (F.floor(F.col("b") / 365) == year)).alias("leavers"),
+    )
+    rated = rates.withColumn("leave_rate", F.col("leavers") / (F.col("exposure_days") / 365))
+    # One row per service year: a lifetime of work at most.
+    return rated.withColumn("survival", F.exp(-F.sum("leave_rate").over(Window.orderBy("service_year"))))

@@ -95,6 +95,10 @@ def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_forecast(_deals(spark, tables_dir), _plans(spark, tables_dir))
 
 
+def sales_growth_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_growth_drivers(_deals(spark, tables_dir), read_table(spark, tables_dir, "partners"), read_table(spark, tables_dir, "locations"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _S = "CAST(SUM(amount) AS DECIMAL(28,2))"
@@ -229,3 +233,20 @@ SELECT manager_id, month, forecast, plan,
        CASE WHEN plan IS NULL OR plan = 0 THEN 0.0 ELSE forecast / CAST(plan AS DOUBLE) END AS expected_kpi
 FROM f LEFT JOIN p USING (manager_id, month)
 """
+
+SALES_GROWTH_DRIVERS_SQL = """
+WITH d AS (SELECT year(sale_date) AS y, amount, CAST(manager_id AS VARCHAR) AS manager, CAST(deals.partner_id AS VARCHAR) AS partner,
+                  NULLIF(trim(business_line), '') AS business_line, region
+           FROM deals LEFT JOIN partners USING (partner_id) LEFT JOIN locations ON locations.location_id = deals.location_id
+           WHERE amount IS NOT NULL AND year(sale_date) IN (2024, 2025)),
+m AS (SELECT 'manager' AS dimension, manager AS member, y, amount FROM d UNION ALL SELECT 'partner', partner, y, amount FROM d
+      UNION ALL SELECT 'business_line', business_line, y, amount FROM d UNION ALL SELECT 'region', region, y, amount FROM d),
+t AS (SELECT dimension, member, COUNT(*) FILTER (y = 2024) AS deals_2024, COUNT(*) FILTER (y = 2025) AS deals_2025,
+             COALESCE(SUM(amount) FILTER (y = 2024), 0) AS sales_2024, COALESCE(SUM(amount) FILTER (y = 2025), 0) AS sales_2025
+      FROM m GROUP BY ALL)
+SELECT *, sales_2025 - sales_2024 AS growth,
+       COALESCE(CAST(sales_2025 - sales_2024 AS DOUBLE) / NULLIF((SELECT CAST(SUM(amount) AS DOUBLE) FROM d WHERE y = 2024), 0), 0.0) AS contribution,
+       CASE WHEN deals_2024 = 0 THEN CAST(sales_2025 - sales_2024 AS DOUBLE)
+            ELSE (deals_2025 - deals_2024) * CAST(sales_2024 AS DOUBLE) / deals_2024 END AS number_effect
+FROM t
+"""

@@ -57,6 +57,10 @@ def workforce_measure_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workforce.workforce_measure_cube(_staff(spark, tables_dir))
 
 
+def staff_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workforce.staff_survival(_staff(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Distinct ids with NULL as one value, and the guarded rate.
@@ -166,3 +170,15 @@ SELECT filters, job_role, age_group, years_at_company, education, year, h AS hea
        a AS avg_age, i AS avg_income, t AS avg_tenure
 FROM c WHERE h > 0
 """
+
+# Every employed day is a row of its own here.
+STAFF_SURVIVAL_SQL = """
+WITH e AS (SELECT DISTINCT emp_id, hire_date, termination_date FROM staff
+           WHERE emp_id IS NOT NULL AND hire_date IS NOT NULL AND (termination_date IS NULL OR termination_date >= hire_date)),
+w AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+s AS (SELECT CAST((day - hire_date) // 365 + 1 AS INTEGER) AS service_year, COUNT(*) AS exposure_days,
+             COUNT(*) FILTER (day = termination_date) AS leavers
+      FROM e JOIN w ON day >= hire_date AND (termination_date IS NULL OR day <= termination_date) GROUP BY 1),
+r AS (SELECT *, leavers / (exposure_days / 365) AS leave_rate FROM s)
+SELECT *, exp(-SUM(leave_rate) OVER (ORDER BY service_year)) AS survival FROM r
+"""
