@@ -162,26 +162,6 @@ FROM sums part JOIN sums whole ON part.start IS NOT NULL AND whole.start IS NULL
 ORDER BY month
 """
 
-GENDER_SHARE_REPORT_SQL = f"""
-WITH g AS (
-  SELECT id_client, COALESCE(NULLIF(TRIM(gender, ' '), ''), 'NA') AS gender FROM shoppers
-), grouped AS (
-  SELECT strftime(t.date_new, '%Y-%m-01') AS month_start, g.gender,
-         COUNT(DISTINCT t.id_check) AS ops, SUM(t.sum_payment) AS revenue
-  FROM receipt_lines t LEFT JOIN g ON t.id_client = g.id_client
-  WHERE {_PERIOD.replace('date_new', 't.date_new')}
-  GROUP BY 1, 2
-), tot AS (
-  SELECT *, SUM(ops) OVER (PARTITION BY month_start) AS ops_m,
-         SUM(revenue) OVER (PARTITION BY month_start) AS rev_m
-  FROM grouped
-)
-SELECT month_start, gender, CAST(ops AS BIGINT) AS ops, CAST(revenue AS DECIMAL(28,2)) AS revenue,
-       {_round2('10000 * CAST(ops AS HUGEINT)', 'ops_m')} AS ops_share_in_month_pct,
-       {_round2('10000 * ' + _cents('revenue'), _cents('rev_m'))} AS revenue_share_in_month_pct
-FROM tot ORDER BY month_start, gender NULLS FIRST
-"""
-
 _BAND_SQL = (
     "CASE WHEN s.age IS NULL THEN 'NA' ELSE "
     "CAST(CAST(FLOOR(s.age / 10) * 10 AS BIGINT) AS VARCHAR) || '-' || "
@@ -198,27 +178,6 @@ GROUP BY 1
 ORDER BY TRY_CAST(split_part(age_band, '-', 1) AS BIGINT) NULLS LAST
 """
 
-QUARTERLY_AGE_REPORT_SQL = f"""
-WITH b AS (SELECT s.id_client, {_BAND_SQL} AS band FROM shoppers s),
-checks AS (
-  SELECT id_client, id_check, SUM(sum_payment) AS amount, MIN(date_new) AS d
-  FROM receipt_lines WHERE {_PERIOD} GROUP BY id_client, id_check
-), tagged AS (
-  SELECT CAST(year(c.d) AS VARCHAR) || '-Q' || CAST(quarter(c.d) AS VARCHAR) AS yq,
-         COALESCE(b.band, 'NA') AS age_band, c.amount
-  FROM checks c LEFT JOIN b ON c.id_client = b.id_client
-), g AS (
-  SELECT yq, age_band, COUNT(*) AS ops, SUM(amount) AS revenue, COUNT(amount) AS n FROM tagged GROUP BY 1, 2
-), t AS (
-  SELECT *, SUM(ops) OVER (PARTITION BY yq) AS ops_q, SUM(revenue) OVER (PARTITION BY yq) AS rev_q FROM g
-)
-SELECT yq, age_band, CAST(ops AS BIGINT) AS ops, CAST(revenue AS DECIMAL(28,2)) AS revenue,
-       {_round2(_cents('revenue'), 'n')} AS avg_check,
-       {_round2('10000 * CAST(ops AS HUGEINT)', 'ops_q')} AS ops_share_pct_quarter,
-       {_round2('10000 * ' + _cents('revenue'), _cents('rev_q'))} AS revenue_share_pct_quarter
-FROM t ORDER BY yq, TRY_CAST(split_part(age_band, '-', 1) AS BIGINT) NULLS LAST
-"""
-
 LOAD_RECEIPT_LINES_SQL = """
 SELECT r.date_new, r.id_check, r.id_client, CAST(r.count_products AS DECIMAL(18,3)) AS count_products,
        CAST(r.sum_payment AS DECIMAL(18,2)) AS sum_payment,
