@@ -169,3 +169,14 @@ def lookup(key: str | Column, mapping: Mapping[str, float], default: float) -> C
         cond = k == F.lit(name)
         expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
+def is_json(text: str | Column) -> Column:
+    """Whether a text is one complete JSON value with nothing but white space around it.
+
+    Spark's JSON readers stop after the first value. Here the text is the first element of a
+    list that ends in a marker: the marker comes second only if the text is exactly one value.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    marker = "end of text"
+    return F.coalesce(F.get_json_object(F.concat(F.lit("["), t, F.lit(f',"{marker}"]')), "$[1]") == marker, F.lit(False))

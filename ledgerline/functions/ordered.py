@@ -1,4 +1,4 @@
-"""Order-dependent aggregates that stay parallel when one group is huge.
+"""Joins and order-dependent aggregates that stay parallel when one group is huge.
 
 A window ``partitionBy(key).orderBy(...)`` puts a whole key in one task; with a key
 holding a third of the rows that task becomes the job. The helpers here range-partition
@@ -33,6 +33,30 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*key_cols, *others)
 
 
+def busy_keys(df: DataFrame, key: str, piece_rows: int) -> DataFrame:
+    """The keys with more than ``piece_rows`` rows and the ``pieces`` to split each into.
+
+    At most one row for each ``piece_rows`` rows of ``df``, so it may be broadcast.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > piece_rows).select(key, F.ceil(F.col("_rows") / piece_rows).alias("_pieces"))
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, busy: DataFrame) -> DataFrame:
+    """Left join on ``key`` in which the rows of each busy key go to several tasks.
+
+    ``busy`` comes from :func:`busy_keys`. Rows of ``left`` are dealt to the pieces of their key
+    by the column ``spread_by``; the matching rows of ``right`` are repeated for each piece.
+    """
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = F.xxhash64(spread_by)
+    dealt_left = left.join(F.broadcast(busy), key, "left").withColumn(
+        "_piece", F.when(F.col(key).isNull(), dealt).otherwise(F.pmod(dealt, pieces))
+    )
+    repeated = right.join(F.broadcast(busy), key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    return dealt_left.drop("_pieces").join(repeated.drop("_pieces"), [key, "_piece"], "left").drop("_piece")
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -82,35 +106,39 @@ def exact_median(
     times: str | None = None,
     count: str | None = None,
 ) -> DataFrame:
-    """Exact median of ``value`` per ``keys`` group (NULLs skipped).
+    """Exact median of ``value`` per ``keys`` group (NULL and NaN skipped).
 
     The middle value, or the mean of the two middle values for an even count, as
-    double. Values are first counted per (group, value), so repeats cost nothing;
-    ranks come from :func:`running_sums`, so no task holds a whole group. Groups
-    without any value are absent from the result. With ``times``, a row counts as often
-    as that column says. ``count`` names a column for the number of values of each group.
+    double. Values are first counted per (group, value), so repeats cost nothing, then
+    per range of values about a hundredth of a per cent wide. The range counts tell where
+    the middle lies, and only the values of that range (or of two neighbours) are sorted,
+    so no task holds a whole group. Groups without any value are absent from the result.
+    With ``times``, a row counts as often as that column says. ``count`` names a column for
+    the number of values of each group.
     """
     v = F.col(value) if isinstance(value, str) else value
+    step = F.floor(F.log1p(F.abs("_v")) * 8192)
     counted = (
         df.select(*keys, v.cast("double").alias("_v"), (F.col(times) if times else F.lit(1)).alias("_t"))
-        .where(F.col("_v").isNotNull())
+        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*keys, "_v")
         .agg(F.sum("_t").alias("_c"))
+        .withColumn("_range", F.when(F.col("_v") < 0, -step).otherwise(step))
+    )
+    group = Window.partitionBy(*keys)
+    lower, upper = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    ranges = (
+        counted.groupBy(*keys, "_range")
+        .agg(F.sum("_c").alias("_in"))
+        .select(*keys, "_range", "_in", F.sum("_in").over(group).alias("_n"), F.sum("_in").over(group.orderBy("_range")).alias("_end"))
+        .where((F.col("_end") >= lower) & (F.col("_end") - F.col("_in") < upper))
+        .select(*keys, "_range", "_n", (F.col("_end") - F.col("_in")).alias("_below"))
+    )
+    upto = F.col("_below") + F.sum("_c").over(Window.partitionBy(*keys, "_range").orderBy("_v"))
+    middle = (
+        null_safe_join(counted, ranges, [*keys, "_range"])
+        .withColumn("_upto", upto)
+        .where((F.col("_upto") >= lower) & (F.col("_upto") - F.col("_c") < upper))
     )
-    ranked = running_sums(counted, keys, ["_v"], {"_cum": F.col("_c")})
-    sizes = ranked.groupBy(*keys).agg(F.max("_cum").alias("_n"))
-    if keys:
-        with_n = null_safe_join(ranked, sizes, list(keys))
-    else:
-        # A global aggregate is exactly one row.
-        with_n = ranked.crossJoin(F.broadcast(sizes))
-    lower = F.floor((F.col("_n") + 1) / 2)
-    upper = F.floor(F.col("_n") / 2) + 1
-    first = F.col("_cum") - F.col("_c")
-
-    def covers(k: Column) -> Column:
-        return (first < k) & (F.col("_cum") >= k)
-
-    hits = with_n.where(covers(lower) | covers(upper))
     counted_values = [F.max("_n").alias(count)] if count else []
-    return hits.groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2).alias(name), *counted_values)
+    return middle.groupBy(*keys).agg(((F.min("_v") + F.max("_v")) / 2).alias(name), *counted_values)

@@ -4,8 +4,8 @@ Inputs are the typed ``receipt_lines`` (one row per product on a receipt) and th
 ``shoppers`` card master. Every report starts by slicing the reporting period and then
 collapses lines to one row per (card, check, month) before anything else, so the
 largest table is reduced map-side once and every later join and aggregate works on
-checks, not lines. A card that holds a large share of all lines (a shared service
-card) is folded by the partial aggregation before the first shuffle.
+checks, not lines. The checks of a card that holds a large share of all lines (a shared
+service card) are split over several tasks where they meet the card master.
 
 Three different notions of "operations" are kept apart on purpose:
 
@@ -34,7 +34,10 @@ from ledgerline.functions.expressions import (
     rounded_ratio,
     trimmed_or,
 )
+from ledgerline.functions.ordered import busy_keys, spread_join
 
+#: Lines of one card that one task may join to the card master; busier cards are split.
+CARD_LINES = 1_000_000
 REPORT_START = "2015-06-01"
 REPORT_END = "2016-06-01"
 
@@ -173,7 +176,7 @@ def normalize_gender(shoppers: DataFrame) -> DataFrame:
 
 
 def gender_share_report(
-    lines: DataFrame, shoppers: DataFrame, start: str = REPORT_START, end: str = REPORT_END
+    lines: DataFrame, shoppers: DataFrame, start: str = REPORT_START, end: str = REPORT_END, card_lines: int = CARD_LINES
 ) -> DataFrame:
     """Distinct checks and revenue per month and gender, with shares within the month.
 
@@ -181,13 +184,10 @@ def gender_share_report(
     missing cards form a NULL group apart from ``NA``. Shares are percentages rounded
     to two places. Sorted by month, then gender with NULL first.
     """
-    parts = (
-        period_slice(lines, start, end)
-        .groupBy("month_start", "id_client", "id_check")
-        .agg(F.sum("sum_payment").alias("amount"))
-    )
+    tx = period_slice(lines, start, end)
+    parts = tx.groupBy("month_start", "id_client", "id_check").agg(F.sum("sum_payment").alias("amount"))
     grouped = (
-        parts.join(normalize_gender(shoppers), "id_client", "left")
+        spread_join(parts, normalize_gender(shoppers), "id_client", "id_check", busy_keys(tx, "id_client", card_lines))
         .groupBy("month_start", "gender")
         .agg(F.count_distinct("id_check").alias("ops"), F.sum("amount").alias("revenue"))
     )
@@ -215,20 +215,17 @@ def _band_order(band: str | Column) -> list[Column]:
 
 
 def age_band_report(
-    lines: DataFrame, shoppers: DataFrame, start: str = REPORT_START, end: str = REPORT_END
+    lines: DataFrame, shoppers: DataFrame, start: str = REPORT_START, end: str = REPORT_END, card_lines: int = CARD_LINES
 ) -> DataFrame:
     """Distinct checks and revenue of the period per age band of the card holder.
 
     Bands come from a left join, and lines of unknown or missing cards fall into
     ``NA`` with NULL ages. Sorted by the band's numeric lower bound, ``NA`` last.
     """
-    parts = (
-        period_slice(lines, start, end)
-        .groupBy("id_client", "id_check")
-        .agg(F.sum("sum_payment").alias("amount"))
-    )
+    tx = period_slice(lines, start, end)
+    parts = tx.groupBy("id_client", "id_check").agg(F.sum("sum_payment").alias("amount"))
     return (
-        parts.join(assign_age_band(shoppers), "id_client", "left")
+        spread_join(parts, assign_age_band(shoppers), "id_client", "id_check", busy_keys(tx, "id_client", card_lines))
         .withColumn("age_band", F.coalesce("age_band", F.lit("NA")))
         .groupBy("age_band")
         .agg(
@@ -239,30 +236,27 @@ def age_band_report(
     )
 
 
-def checks_by_age_quarter(checks: DataFrame, shoppers: DataFrame) -> DataFrame:
+def checks_by_age_quarter(checks: DataFrame, shoppers: DataFrame, busy: DataFrame) -> DataFrame:
     """Tag each check with its card's age band and the quarter of its earliest line."""
     return (
-        checks.join(assign_age_band(shoppers), "id_client", "left")
+        spread_join(checks, assign_age_band(shoppers), "id_client", "id_check", busy)
         .withColumn("age_band", F.coalesce("age_band", F.lit("NA")))
         .withColumn("yq", quarter_label("first_date"))
     )
 
 
 def quarterly_age_report(
-    lines: DataFrame, shoppers: DataFrame, start: str = REPORT_START, end: str = REPORT_END
+    lines: DataFrame, shoppers: DataFrame, start: str = REPORT_START, end: str = REPORT_END, card_lines: int = CARD_LINES
 ) -> DataFrame:
     """Per calendar quarter and age band: checks, revenue, average check and shares.
 
     A check is a (card, check id) group, NULL ids included, dated by its earliest
     line; a June-to-May period touches five quarters. Sorted by quarter, then band.
     """
-    checks = (
-        period_slice(lines, start, end)
-        .groupBy("id_client", "id_check")
-        .agg(F.sum("sum_payment").alias("amount"), F.min("date_new").alias("first_date"))
-    )
+    tx = period_slice(lines, start, end)
+    checks = tx.groupBy("id_client", "id_check").agg(F.sum("sum_payment").alias("amount"), F.min("date_new").alias("first_date"))
     grouped = (
-        checks_by_age_quarter(checks, shoppers)
+        checks_by_age_quarter(checks, shoppers, busy_keys(tx, "id_client", card_lines))
         .groupBy("yq", "age_band")
         .agg(
             F.count(F.lit(1)).alias("ops"),

@@ -125,40 +125,48 @@ def satisfaction_profile(staff: DataFrame) -> DataFrame:
     )
 
 
+#: Months that one 64-bit mask holds.
+MASK_BITS = 62
+
+
 def turnover_by_month(staff: DataFrame, first_month: str = "2023-01-01", last_month: str = "2025-12-01") -> DataFrame:
     """Monthly turnover: leavers over people employed at any time in the month.
 
-    Each row is expanded to the months of the window in which it was employed (at
-    most the window's length), so the work is proportional to rows, and no month
-    collects a single employee's history. Months without anyone employed appear with
-    zeros through a left join from the month list.
+    Each row marks its months in bit masks, which are merged per employee: one row for each
+    employee crosses the shuffle, however many months the window has, and people are then
+    counted bit by bit. Months without anyone employed appear with zeros.
     """
     lo, hi = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
-    hired = staff.where(F.col("hire_date").isNotNull())
-    start = F.greatest(F.trunc("hire_date", "month"), lo)
-    end = F.least(F.coalesce(F.trunc("termination_date", "month"), hi), hi)
-    employed = (
-        hired.where(start <= end)
-        .select("emp_id", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-        .groupBy("month")
-        .agg(headcount().alias("employed"))
-    )
-    left = (
-        hired.where(F.col("termination_date").between(lo, F.last_day(hi)))
-        .groupBy(F.trunc("termination_date", "month").alias("month"))
-        .agg(headcount().alias("leavers"))
+    year, month = (int(part) for part in first_month.split("-")[:2])
+    last_year, last = (int(part) for part in last_month.split("-")[:2])
+    n = (last_year - year) * 12 + last - month + 1
+    nth = lambda day: (F.year(day) - year) * 12 + F.month(day) - month
+    left = F.col("termination_date")
+
+    def mask(first: Column, last: Column, word: int) -> Column:
+        start, end = F.greatest(first, F.lit(word)) - word, F.least(last, F.lit(word + MASK_BITS - 1)) - word
+        ones = F.call_function("shiftleft", F.lit(1).cast("long"), end - start + 1) - 1
+        return F.when(first.isNotNull() & (start <= end), F.call_function("shiftleft", ones, start)).otherwise(F.lit(0).cast("long"))
+
+    end = F.least(F.coalesce(nth(left), F.lit(n - 1)), F.lit(n - 1))
+    gone = F.when(left.between(lo, F.last_day(hi)), nth(left))
+    words = range(0, n, MASK_BITS)
+    people = (
+        staff.where(F.col("hire_date").isNotNull())
+        .groupBy("emp_id")
+        .agg(
+            *[F.bit_or(mask(nth("hire_date"), end, w)).alias(f"employed_{w}") for w in words],
+            *[F.bit_or(mask(gone, gone, w)).alias(f"leavers_{w}") for w in words],
+        )
     )
-    months = staff.sparkSession.range(1).select(
-        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    marked = lambda name, i: F.getbit(f"{name}_{i - i % MASK_BITS}", F.lit(i % MASK_BITS)).cast("long")
+    counted = lambda name: [F.coalesce(F.sum(marked(name, i)), F.lit(0)) for i in range(n)]
+    months = people.agg(
+        F.array(*[F.struct(e.alias("employed"), g.alias("leavers")) for e, g in zip(counted("employed"), counted("leavers"))]).alias("m")
     )
     return (
-        months.join(employed, "month", "left")
-        .join(left, "month", "left")
-        .select(
-            "month",
-            F.coalesce("employed", F.lit(0)).alias("employed"),
-            F.coalesce("leavers", F.lit(0)).alias("leavers"),
-        )
+        months.select(F.posexplode("m").alias("i", "m"))
+        .select(F.add_months(lo, F.col("i")).alias("month"), "m.employed", "m.leavers")
         .withColumn("turnover_rate", turnover_rate("leavers", "employed"))
     )
 

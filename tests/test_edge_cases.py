@@ -1,12 +1,14 @@
 """Hand-worked cases for the definitions that are easy to get subtly wrong."""
 
 import datetime as dt
+import statistics
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions.expressions import rounded_ratio
+from ledgerline.functions.expressions import is_json, rounded_ratio
+from ledgerline.functions.ordered import busy_keys, exact_median, running_sums, spread_join
 from ledgerline.operators import conversations, market, retail, sales, vacancies, workforce
 
 
@@ -91,8 +93,6 @@ def test_skill_aliases_with_several_words_and_punctuation(spark):
 def test_exact_median_even_count_and_hot_group(spark):
     rows = [("a", float(v)) for v in range(1, 1001)] + [("b", 1.0), ("b", 4.0)] + [("c", None)]
     df = spark.createDataFrame(rows, "city string, salary double")
-    from ledgerline.functions.ordered import exact_median
-
     got = {r["city"]: r["m"] for r in exact_median(df, ["city"], "salary", "m").collect()}
     assert got == {"a": 500.5, "b": 2.5}
 
@@ -169,8 +169,6 @@ def test_running_sums_match_a_plain_window(spark):
 
     from pyspark.sql import Window
 
-    from ledgerline.functions.ordered import running_sums
-
     rng = random.Random(7)
     rows = [(rng.choice([1, 1, 1, 2, 3]), i, rng.randint(0, 9)) for i in range(2000)]
     df = spark.createDataFrame(rows, "k long, o long, v long")
@@ -178,3 +176,67 @@ def test_running_sums_match_a_plain_window(spark):
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("s", F.sum("v").over(w))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_busy_cards_are_split_without_changing_the_reports(spark):
+    rows = [(dt.date(2015, 6, 1 + i % 28), i // 2, 100 if i % 3 else i % 7, Decimal("1"), Decimal(i)) for i in range(300)]
+    rows += [(dt.date(2015, 6, 3), i, None, Decimal("1"), Decimal("2.00")) for i in range(20)]
+    lines = _lines(spark, rows)
+    shoppers = spark.createDataFrame([(i, None, "F" if i % 2 else "M", i * 9, None, None, None, None) for i in [*range(7), 100]], schemas.SHOPPERS)
+    for report in (retail.gender_share_report, retail.age_band_report, retail.quarterly_age_report):
+        whole, split = (report(lines, shoppers, card_lines=n).collect() for n in (1000, 15))
+        assert whole == split and whole
+    checks = lines.groupBy("id_client", "id_check").count()
+    busy = busy_keys(lines, "id_client", 15)
+    assert {r["id_client"]: r["_pieces"] for r in busy.collect()} == {100: 14}
+    joined = spread_join(checks, shoppers.select("id_client", "gender"), "id_client", "id_check", busy)
+    assert joined.count() == checks.count()
+    assert joined.where("id_client = 100 AND gender IS NULL").count() == 0
+
+
+def test_long_chats_are_cut_without_changing_the_windows(spark):
+    # A made-up log with resets, ignored updates and repeated deliveries.
+    kinds = ["user", "assistant", "user", "other", "assistant", "user", "clear", "user", "user"]
+    log = [(chat, 3 * i, kinds[(i * i + chat) % 9], f"{chat}-{i}") for chat, n in ((1, 200), (2, 20), (3, 2)) for i in range(n)]
+    expected, context = {}, {}
+    for chat, seq, kind, text in log:
+        messages = context.setdefault(chat, [])
+        if kind == "clear":
+            messages.clear()
+        elif kind != "other":
+            messages.append((kind, text))
+        if kind == "user":
+            expected[chat, seq] = messages[-4:]
+    events = spark.createDataFrame(log + log[::5] + log[50:60] * 9, "chat_id bigint, seq bigint, kind string, text string")
+    for piece_rows in (5, 60, 100_000):
+        windows = conversations.context_windows(events, "P", piece_rows=piece_rows).collect()
+        assert {(r["chat_id"], r["seq"]): [tuple(m) for m in r["messages"]][1:] for r in windows} == expected
+        assert len(windows) == len(expected)
+
+
+def test_only_one_complete_json_value_is_json(spark):
+    good = ["{}", ' {"a": [1]}\n', "[1]", "null", '{"a": 1, "a": 2}']
+    bad = ["", '{"a": 1} x', '{"a": 1}, {"b": 2}', "1], [2", '{"a": 1', '{"a": 1}{"b": 2}', None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in df.select(is_json("t")).collect()] == [True] * len(good) + [False] * len(bad)
+    answers = ['{"message": {"content": "a"}, "x": 1, "x": 2}', '{"message": {"content": "a"}} x', '{"message": {"content": 5}}', '{"message": "a"}']
+    replies = spark.createDataFrame([(t,) for t in answers], "body string").select(conversations.reply_text())
+    assert [r[0] for r in replies.collect()] == ["a", None, conversations.EMPTY_REPLY, conversations.EMPTY_REPLY]
+
+
+def test_median_over_signs_repeats_and_close_values(spark):
+    values = {"even": [-5.0, -1.5, 0.0, 2.0], "close": [1e6 + i / 100 for i in range(501)], "one": [7.0], "far": [-1e300, 1e-9, 1e300, 1e300], "none": [None, float("nan")]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
+    got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "v").collect()}
+    assert got == {k: statistics.median(vs) for k, vs in values.items() if k != "none"}
+    assert exact_median(df.where("k = 'even'"), [], "v", times=None, count="n").collect()[0].asDict() == {"median": -0.75, "n": 4}
+
+
+def test_turnover_over_more_months_than_a_mask_holds(spark):
+    day = dt.date
+    rows = [(1, day(2018, 3, 5), None), (1, day(2018, 3, 5), day(2024, 2, 1)), (2, day(2010, 1, 1), day(2019, 1, 31)), (3, day(2025, 12, 31), None), (4, None, None)]
+    staff = spark.createDataFrame(rows, "emp_id bigint, hire_date date, termination_date date")
+    got = {r["month"]: (r["employed"], r["leavers"]) for r in workforce.turnover_by_month(staff, "2018-01-01", "2025-12-01").collect()}
+    assert len(got) == 96
+    assert got[day(2018, 1, 1)] == (1, 0) and got[day(2019, 1, 1)] == (2, 1) and got[day(2019, 2, 1)] == (1, 0)
+    assert got[day(2024, 2, 1)] == (1, 1) and got[day(2025, 12, 1)] == (2, 0)
