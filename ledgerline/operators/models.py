@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     Imputer,
     OneHotEncoder,
-    RegexTokenizer,
     StringIndexer,
     VectorAssembler,
 )
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import normalized_text
 from ledgerline.operators.market import extract_skills, role_of, salary_kzt
+from ledgerline.session import checkpoint_root
 
 # ---------------------------------------------------------------- attrition
 
@@ -101,48 +101,49 @@ def attrition_risk(staff: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- salaries
 
 
+#: Slots that the hashed clues share. Two clues meet in one slot by chance only.
+CLUE_SLOTS = 1 << 18
+#: A clue seen in this many vacancies is believed by half.
+HALF_BELIEF = 30
+
+
 def vacancy_features(vacancies: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per vacancy: salary in tenge (label, may be NULL) and its features:
-    role, normalized title, city, experience, currency and the mentioned skills."""
+    """One row per vacancy: salary in tenge (the label, may be NULL) and its ``clues``.
+
+    Clues are texts that name the role, city, experience, each mentioned skill and each word
+    of the title. The currency is none of them: vacancies that hide their pay have no currency.
+    """
     skills = extract_skills(vacancies, aliases).groupBy("id").agg(F.collect_set("skill").alias("skills"))
-    base = vacancies.select(
-        "id",
-        salary_kzt().alias("salary_kzt"),
-        category(role_of("title")).alias("role"),
-        F.coalesce(normalized_text("title"), F.lit("")).alias("title_text"),
-        category(F.col("city")).alias("city"),
-        category(F.col("experience")).alias("experience"),
-        category(F.col("currency")).alias("currency"),
+    named = lambda kind, values: F.transform(values, lambda v: F.concat(F.lit(f"{kind}="), v))
+    words = F.filter(F.split(F.coalesce(normalized_text("title"), F.lit("")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    clues = F.concat(
+        named("role", F.array(category(role_of("title")))),
+        named("city", F.array(category(F.trim("city")))),
+        named("experience", F.array(category(F.col("experience")))),
+        named("skill", F.coalesce("skills", F.array().cast("array<string>"))),
+        named("word", words),
     )
-    return base.join(skills, "id", "left").withColumn("skills", F.coalesce("skills", F.array().cast("array<string>")))
+    return vacancies.join(skills, "id", "left").select("id", salary_kzt().alias("salary_kzt"), clues.alias("clues"))
 
 
-SALARY_CATEGORIES = ["role", "city", "experience", "currency"]
+def salary_pipeline(vacancies: int) -> Pipeline:
+    """Ridge regression on hashed clues: no vocabulary is gathered and no word is left out.
 
-
-def salary_pipeline() -> Pipeline:
-    stages = [
-        StringIndexer(inputCols=SALARY_CATEGORIES, outputCols=[f"{c}_ix" for c in SALARY_CATEGORIES], handleInvalid="keep"),
-        OneHotEncoder(
-            inputCols=[f"{c}_ix" for c in SALARY_CATEGORIES],
-            outputCols=[f"{c}_oh" for c in SALARY_CATEGORIES],
-            handleInvalid="keep",
-        ),
-        CountVectorizer(inputCol="skills", outputCol="skill_vec", binary=True, minDF=1.0),
-        RegexTokenizer(inputCol="title_text", outputCol="title_words", pattern="[^\\p{L}\\p{N}]+"),
-        CountVectorizer(inputCol="title_words", outputCol="title_vec", binary=True, minDF=2.0),
-        VectorAssembler(
-            inputCols=[f"{c}_oh" for c in SALARY_CATEGORIES] + ["skill_vec", "title_vec"], outputCol="features"
-        ),
-        LinearRegression(featuresCol="features", labelCol="log_salary", regParam=0.05, elasticNetParam=0.0),
-    ]
-    return Pipeline(stages=stages)
+    ``vacancies`` is the number to learn from; the penalty is a mean over them.
+    """
+    penalty = HALF_BELIEF / max(vacancies, 1)
+    return Pipeline(
+        stages=[
+            HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_SLOTS, binary=True),
+            LinearRegression(labelCol="log_salary", regParam=penalty, standardization=False, solver="l-bfgs"),
+        ]
+    )
 
 
 def fit_salary_model(features: DataFrame) -> PipelineModel:
     """Fit log salary on vacancies that show a positive salary."""
     known = features.where(F.col("salary_kzt") > 0).withColumn("log_salary", F.log("salary_kzt"))
-    return salary_pipeline().fit(known)
+    return salary_pipeline(known.count()).fit(known)
 
 
 def predict_salaries(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -154,7 +155,9 @@ def salary_estimates(vacancies: DataFrame, aliases: DataFrame) -> DataFrame:
     """Estimated salary in tenge for every vacancy, learned from those that show one.
 
     ``salary_kzt`` is the shown salary (NULL when hidden); ``predicted_salary_kzt`` is
-    the model's estimate, available for hidden ones too.
+    the model's estimate, available for hidden ones too. The clues are found once and
+    written, for the fit and the estimates.
     """
-    features = vacancy_features(vacancies, aliases)
+    checkpoint_root(vacancies.sparkSession)
+    features = vacancy_features(vacancies, aliases).checkpoint()
     return predict_salaries(fit_salary_model(features), features)
