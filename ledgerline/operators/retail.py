@@ -21,8 +21,12 @@ Three different notions of "operations" are kept apart on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.functions.expressions import (
     band_lower_bound,
@@ -358,14 +362,27 @@ def client_retention(lines: DataFrame) -> DataFrame:
 _COPIES_AT_ONCE = 10_000
 
 
-def typed_receipt_lines(lines: DataFrame) -> DataFrame:
+def _count_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of each batch with their number, NULLs counting as equal."""
+    for batch in batches:
+        counted = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
+        yield from counted.select([*batch.schema.names, "count_all"]).rename_columns([*batch.schema.names, "copies"]).to_batches()
+
+
+def typed_receipt_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every line with ``copies``, how many lines equal it, and its ``load_month``.
 
     Equal lines (NULLs equal too) are counted once and written out again as often as they
-    occur, so a line repeated millions of times costs one row in the shuffle. Counts are
-    split into steps, which keeps the rows made from one counted row few.
+    occur. They are counted within small batches first, so a line repeated millions of times
+    costs few rows in the shuffle and no task holds all the lines it reads. ``tasks`` is the
+    number of tasks that then count them, by default the session's. Counts are split into
+    steps, which keeps the rows made from one counted row few.
     """
-    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    schema = StructType([*lines.schema.fields, StructField("copies", LongType())])
+    parts = lines.mapInArrow(_count_equal, schema)
+    if tasks:
+        parts = parts.repartition(tasks, *lines.columns)
+    counted = parts.groupBy(*lines.columns).agg(F.sum("copies").alias("copies"))
     steps = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE).cast("bigint"))
     return (
         counted.select("*", F.explode(steps).alias("done"))

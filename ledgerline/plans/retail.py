@@ -8,6 +8,7 @@ views under their names); the test suite runs them on DuckDB and compares.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from ledgerline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+#: Lines that one task counts at most, on average, when they are loaded.
+LINES_PER_TASK = 2_000_000
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "receipt_lines")
@@ -69,7 +73,8 @@ def write_receipt_lines(lines: DataFrame, target: str) -> tuple[str, dict]:
     Returns the snapshot path and the load report: rows, rows that have a repeat,
     and surplus copies (rows minus distinct rows), aggregated from the written table.
     """
-    typed = retail.typed_receipt_lines(lines)
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / LINES_PER_TASK))
+    typed = retail.typed_receipt_lines(lines, tasks)
     path = write_snapshot(typed.hint("rebalance", "load_month"), target, partition_by=["load_month"])
     written = lines.sparkSession.read.schema(typed.schema).parquet(path)
     report = written.agg(

@@ -273,3 +273,15 @@ def test_vacancy_refresh_reads_the_log_only_for_late_fetches(spark, monkeypatch)
         land(pages.where(F.col("fetch_id") == f), work, str(k))
         jobs.stream_vacancy_refresh(spark, f"{work}/landing", history, f"{work}/ckpt", f"{work}/out").awaitTermination()
     assert sizes == [1, 1, 3]
+
+
+def test_more_till_lines_are_counted_by_more_tasks(spark, monkeypatch):
+    from ledgerline.plans import retail
+
+    lines = read_table(spark, tables_dir("sf0.001"), "receipt_lines")
+    n, tasks = lines.count(), []
+    typed = retail.retail.typed_receipt_lines
+    monkeypatch.setattr(retail, "LINES_PER_TASK", n // 50)
+    monkeypatch.setattr(retail.retail, "typed_receipt_lines", lambda rows, k: tasks.append(k) or typed(rows, k))
+    _, report = retail.write_receipt_lines(lines, tempfile.mkdtemp(prefix="run-"))
+    assert report["rows"] == n and tasks[0] >= 50
