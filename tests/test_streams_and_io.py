@@ -272,7 +272,19 @@ def test_vacancy_refresh_reads_the_log_only_for_late_fetches(spark, monkeypatch)
     for k, f in enumerate([fetches[0], fetches[2], fetches[1]]):
         land(pages.where(F.col("fetch_id") == f), work, str(k))
         jobs.stream_vacancy_refresh(spark, f"{work}/landing", history, f"{work}/ckpt", f"{work}/out").awaitTermination()
-    assert sizes == [1, 1, 3]
+    assert sizes == [1, 1, 1]  # a late fetch is folded in without those applied before
+
+
+def test_placed_list_takes_fetches_in_any_order(spark):
+    pages = read_table(spark, tables_dir("sf0.01"), "vacancy_pages")
+    history = read_table(spark, tables_dir("sf0.01"), "vacancy_history")
+    fetches = [r[0] for r in pages.groupBy("fetch_id").agg(F.max("fetched_at").alias("at")).orderBy("at").collect()]
+    placed = history.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS fetch_time", "CAST(NULL AS bigint) AS fetch_id")
+    for f in reversed(fetches):
+        placed = vacancies.apply_fetches(placed, pages.where(F.col("fetch_id") == f)).localCheckpoint()
+    last = vacancies.fetch_times(pages).orderBy(F.desc("fetch_time")).limit(1).selectExpr("fetch_time AS last_time", "fetch_id AS last_fetch")
+    got = vacancies.archive_stale(placed, last).select(*vacancies.LIST_COLUMNS).collect()
+    assert rows_differ(got, vacancies.apply_fetches(history, pages).collect()) is None
 
 
 def test_more_till_lines_are_counted_by_more_tasks(spark, monkeypatch):
